@@ -123,8 +123,11 @@ def parse_entries(entries: DataFrame) -> DataFrame:
     return out
 
 
-def parsed_entries(entries: DataFrame) -> DataFrame:
-    """:func:`parse_entries` narrowed to the modelling columns, numbers as double, not yet filled."""
+def parsed_entries(entries: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`parse_entries` narrowed to the modelling columns, numbers as double, not yet filled.
+
+    ``extra`` names further columns of ``entries`` to carry along unchanged.
+    """
     out = parse_entries(entries)
     return out.select(
         F.col(ID_COLUMN),
@@ -133,6 +136,7 @@ def parsed_entries(entries: DataFrame) -> DataFrame:
         F.col("race_month").cast("int").alias("race_month"),
         *CATEGORICAL_COLUMNS,
         TARGET_COLUMN,
+        *extra,
     )
 
 

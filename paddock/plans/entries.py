@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.functions.parse import date_month, lap_time_millis, lenient_int, range_label
+from paddock.functions.parse import date_month, date_year, lap_time_millis, lenient_int, range_label
 from paddock.operators.cleaning import (
     CLEANED_COLUMNS,
     FILL_RELATIVE_ERROR,
@@ -283,11 +283,20 @@ def clean_race_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     return save_run_table(spark, cleaned, "cleaned_entries")
 
 
-def imputed_entries(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The cleaned entries with exact lower-median fill values (not written)."""
-    parsed = parsed_entries(merged_entries(spark, source_dir))
+def imputed_entries(spark: SparkSession, source_dir: str, with_year: bool = False) -> DataFrame:
+    """The cleaned entries with exact lower-median fill values (not written).
+
+    ``with_year`` adds ``race_year``, the season of the race date, for jobs that
+    select entries by season.
+    """
+    merged = merged_entries(spark, source_dir)
+    extra: tuple[str, ...] = ()
+    if with_year:
+        merged = merged.withColumn("race_year", date_year("date"))
+        extra = ("race_year",)
+    parsed = parsed_entries(merged, extra)
     fills = median_fill_values(parsed, ["alt", "q1_millsec"], relative_error=0.0)
-    return impute(parsed, {c: v for c, (_, v) in fills.items()}).select(*CLEANED_COLUMNS)
+    return impute(parsed, {c: v for c, (_, v) in fills.items()}).select(*CLEANED_COLUMNS, *extra)
 
 
 def median_imputed_entries(spark: SparkSession, source_dir: str) -> DataFrame:
