@@ -22,3 +22,8 @@ def remembered(spark: SparkSession, source_dir: str, name: str, build: Callable[
     if key not in _built:
         _built[key] = build()
     return _built[key]
+
+
+def forget_all() -> None:
+    """Drop every remembered result, so the next job rebuilds what it needs."""
+    _built.clear()
