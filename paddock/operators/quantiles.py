@@ -94,19 +94,83 @@ def exact_lower_quantiles(
 ) -> dict[str, tuple[int, list[float | None]]]:
     """Per column ``(n, [ceil(p*n)-th smallest value for p in probs])`` over non-NULL values.
 
+    All columns share each pass: one count, one sketch, one aggregate counting the
+    rows below and inside each bracket, and one collect of the brackets' distinct
+    values.  A bracket that is still too wide is searched again on its own.
     Values are ``None`` for a column with no observed value.
     """
     counts = df.agg(*[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(cols)]).first()
-    out: dict[str, tuple[int, list[float | None]]] = {}
-    for i, c in enumerate(cols):
-        n = counts[f"n{i}"]
-        if n == 0:
-            out[c] = (0, [None] * len(probs))
-            continue
-        values = df.select(F.col(c).cast("double").alias("v")).where(F.col("v").isNotNull())
-        ks = [lower_rank(p, n) for p in probs]
-        out[c] = (n, _select_ranks(values, ks, n, sketch_error, collect_limit))
-    return out
+    ns = {c: counts[f"n{i}"] for i, c in enumerate(cols)}
+    ranks = {c: [lower_rank(p, ns[c]) for p in probs] for c in cols if ns[c] > 0}
+    out: dict[str, tuple[int, list[float | None]]] = {c: (0, [None] * len(probs)) for c in cols if ns[c] == 0}
+
+    def values(c: str) -> DataFrame:
+        return df.select(F.col(c).cast("double").alias("v")).where(F.col("v").isNotNull())
+
+    small = [c for c in ranks if ns[c] <= collect_limit]
+    large = [c for c in ranks if ns[c] > collect_limit]
+    for c in small:
+        out[c] = (ns[c], _ranks_from_counts(values(c), ranks[c]))
+    if not large:
+        return out
+    margin = 2 * sketch_error
+    probes = [x for p in probs for x in (max(0.0, p - margin), min(1.0, p + margin + 1.0 / collect_limit))]
+    doubles = df.select(*[F.col(c).cast("double").alias(c) for c in large])
+    bounds = dict(zip(large, doubles.approxQuantile(large, probes, sketch_error)))
+    aggs = []
+    for i, c in enumerate(large):
+        v = F.col(c)
+        for j in range(len(probs)):
+            lo, hi = bounds[c][2 * j], bounds[c][2 * j + 1]
+            inside = (v >= F.lit(lo)) & (v <= F.lit(hi))
+            aggs += [
+                F.count_if(v < F.lit(lo)).alias(f"b{i}_{j}"),
+                F.count_if(v <= F.lit(hi)).alias(f"u{i}_{j}"),
+                F.approx_count_distinct(F.when(inside, v)).alias(f"d{i}_{j}"),
+            ]
+    stats = doubles.agg(*aggs).first()
+    pending: dict[tuple[str, int], int] = {}
+    windows = []
+    results: dict[str, list[float | None]] = {c: [None] * len(probs) for c in large}
+    for i, c in enumerate(large):
+        for j, k in enumerate(ranks[c]):
+            lo, hi = bounds[c][2 * j], bounds[c][2 * j + 1]
+            below, upto, distinct = stats[f"b{i}_{j}"], stats[f"u{i}_{j}"], stats[f"d{i}_{j}"]
+            if not below < k <= upto:
+                # The sketch missed the rank (it should not): search this one again, wider.
+                results[c][j] = _select_ranks(values(c), [k], ns[c], sketch_error * 4, collect_limit)[0]
+            elif lo == hi:
+                results[c][j] = lo
+            elif distinct <= collect_limit // 2:
+                tag = len(pending)
+                pending[(c, j)] = tag
+                windows.append(
+                    values(c).where((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
+                    .groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+                    .select(F.lit(tag).alias("t"), F.lit(k - below).alias("k"), "v", "c")
+                )
+            else:
+                window = values(c).where((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
+                results[c][j] = _select_ranks(window, [k - below], upto - below, sketch_error, collect_limit, 1)[0]
+    if windows:
+        union = windows[0]
+        for w in windows[1:]:
+            union = union.unionByName(w)
+        # Bounded: each window holds at most collect_limit / 2 distinct values.
+        found: dict[int, list] = {}
+        for row in union.collect():
+            found.setdefault(row["t"], []).append(row)
+        for (c, j), tag in pending.items():
+            rows = sorted(found[tag], key=lambda r: r["v"])
+            need, seen = rows[0]["k"], 0
+            for row in rows:
+                seen += row["c"]
+                if seen >= need:
+                    results[c][j] = row["v"]
+                    break
+    for c in large:
+        out[c] = (ns[c], results[c])
+    return {c: out[c] for c in cols}
 
 
 def approx_quantiles(

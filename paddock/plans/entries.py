@@ -29,6 +29,7 @@ from paddock.sources.merge import merge_archive
 from paddock.sources.schemas import CLEANED_ENTRIES, ENTRIES
 from paddock.sources.store import save_run_table
 from paddock.sources.tables import read_table
+from paddock.plans.memo import remembered
 from paddock.session import run_folder
 
 # ---------------------------------------------------------------------------
@@ -134,8 +135,11 @@ FROM p
 
 
 def merged_entries(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the archive and write it as a table; returns the written table."""
-    return save_run_table(spark, merge_archive(spark, source_dir), "merged_entries")
+    """Merge the archive and write it as a table (once per application); returns the written table."""
+    return remembered(
+        spark, source_dir, "merged_entries",
+        lambda: save_run_table(spark, merge_archive(spark, source_dir), "merged_entries"),
+    )
 
 
 def merge_race_sources(spark: SparkSession, source_dir: str) -> DataFrame:
