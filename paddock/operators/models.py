@@ -41,7 +41,9 @@ class Family:
         if self.name == "logistic_regression":
             return LogisticRegression(featuresCol=features, labelCol=label, maxIter=100, tol=1e-6)
         if self.name == "random_forest":
-            return RandomForestClassifier(featuresCol=features, labelCol=label, seed=FOREST_SEED)
+            # Caching each row's node ids avoids walking every tree again at each level;
+            # the fitted forest is the same, deep trees train several times faster.
+            return RandomForestClassifier(featuresCol=features, labelCol=label, seed=FOREST_SEED, cacheNodeIds=True)
         if self.name == "linear_svm":
             return LinearSVC(featuresCol=features, labelCol=label, tol=1e-6)
         raise ValueError(f"unknown family {self.name!r}")
