@@ -71,8 +71,12 @@ def date_year(c: str | Column) -> Column:
 
 
 def in_range(c: str | Column, low: int = 1, high: int = 3) -> Column:
-    """True inside the inclusive range, False otherwise, including for NULL."""
-    return F.coalesce(_col(c).between(low, high), F.lit(False))
+    """True inside the inclusive range, False outside it, NULL for NULL.
+
+    Filters and ``when`` treat NULL as not matching, and the plain comparison lets
+    Spark push the range down to the Parquet reader.
+    """
+    return _col(c).between(low, high)
 
 
 def range_label(c: str | Column, low: int = 1, high: int = 3, yes: str = "yes", no: str = "no") -> Column:
