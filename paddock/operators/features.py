@@ -76,7 +76,7 @@ def stacked_categories(df: DataFrame, cols: Sequence[str], keep: Sequence[str] =
     return df.select(*keep, F.inline(pairs))
 
 
-def category_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def category_counts(df: DataFrame, cols: Sequence[str], with_index: bool = True) -> DataFrame:
     """``(column_name, category, count, index)`` over rows with no NULL in ``cols``.
 
     ``index`` numbers a column's categories from 0 by count descending, ties by
@@ -87,6 +87,8 @@ def category_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         .groupBy("column_name", "category")
         .agg(F.count(F.lit(1)).alias("count"))
     )
+    if not with_index:
+        return counts
     order = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("category").asc())
     return counts.withColumn("index", (F.row_number().over(order) - 1).cast("int"))
 
@@ -94,14 +96,19 @@ def category_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def fit_vocabularies(
     df: DataFrame, cols: Sequence[str], max_categories: int = DEFAULT_MAX_CATEGORIES
 ) -> dict[str, list[str]]:
-    """Each column's categories in index order; refuses a column wider than ``max_categories``."""
-    counts = category_counts(df, cols).cache()
+    """Each column's categories in index order; refuses a column wider than ``max_categories``.
+
+    The widths are counted with a distributed aggregate before any column's
+    categories are numbered or collected, so an id-like column fails early.
+    """
+    counts = category_counts(df, cols, with_index=False).cache()
     try:
         widths = {r["column_name"]: r["n"] for r in counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
         too_wide = {c: n for c, n in widths.items() if n > max_categories}
         if too_wide:
             raise ValueError(f"categorical columns too wide to encode (limit {max_categories}): {too_wide}")
-        rows = counts.select("column_name", "category", "index").collect()
+        order = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("category").asc())
+        rows = counts.select("column_name", "category", (F.row_number().over(order) - 1).alias("index")).collect()
     finally:
         counts.unpersist()
     vocab: dict[str, list[str]] = {c: [] for c in cols}

@@ -323,3 +323,11 @@ SELECT p.driver_id, d.forename, d.surname, p.podiums,
        CAST(row_number() OVER (ORDER BY p.podiums DESC, p.driver_id ASC NULLS LAST) AS INTEGER) AS rank
 FROM p LEFT JOIN (SELECT DISTINCT * FROM drivers) d ON d.driver_id = p.driver_id
 """
+
+
+def podium_rate_by_qualifying_position(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each qualifying place ends on the podium (NULL: no qualifying session matched)."""
+    return rate_by(merged_entries(spark, source_dir), ["quali_position"], _podium())
+
+
+PODIUM_RATE_BY_QUALIFYING_POSITION_SQL = _rate_sql("quali_position", MERGED_ENTRIES_SQL, _SQL_PODIUM)

@@ -26,6 +26,7 @@ CASES = [
     (reports.podium_rate_by_constructor, reports.PODIUM_RATE_BY_CONSTRUCTOR_SQL),
     (reports.podium_rate_by_grid_position, reports.PODIUM_RATE_BY_GRID_POSITION_SQL),
     (reports.podium_rate_by_race_month, reports.PODIUM_RATE_BY_RACE_MONTH_SQL),
+    (reports.podium_rate_by_qualifying_position, reports.PODIUM_RATE_BY_QUALIFYING_POSITION_SQL),
     (reports.podium_count_by_host_country, reports.PODIUM_COUNT_BY_HOST_COUNTRY_SQL),
     (reports.median_q1_by_circuit, reports.MEDIAN_Q1_BY_CIRCUIT_SQL),
     (reports.missing_profile_by_year, reports.MISSING_PROFILE_BY_YEAR_SQL),

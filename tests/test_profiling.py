@@ -30,3 +30,12 @@ def test_ranked_frequency_ties_and_null(spark):
     df = spark.createDataFrame([("b",), ("a",), (None,), ("British",), ("british",), ("a",), ("b",)], "k string")
     ranked = [(r["k"], r["count"], r["rank"]) for r in ranked_frequency(df, "k").orderBy("rank").collect()]
     assert ranked == [("a", 2, 1), ("b", 2, 2), ("British", 1, 3), ("british", 1, 4), (None, 1, 5)]
+
+
+def test_column_selection_by_role(spark):
+    from paddock.operators.columns import filter_equals, select_by_role
+
+    df = spark.createDataFrame([(1.0, "a", "yes", 7), (2.0, None, "no", 8)], "x double, k string, t string, id bigint")
+    assert select_by_role(df, "numeric", exclude=("id",)).columns == ["x"]
+    assert select_by_role(df, "categorical", exclude=("t",)).columns == ["k"]
+    assert filter_equals(df, "k", "a").count() == 1
