@@ -7,7 +7,6 @@ import random
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import functions as F
 
 from paddock.operators.evaluation import classification_metrics, majority_baseline
 from paddock.operators.models import FOREST, LOGISTIC, SVM, Family, grid_search, grid_table, score, slot_weights

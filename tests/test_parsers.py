@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from paddock.functions.hashing import md5_bucket
 from paddock.functions.parse import date_month, lap_time_millis, lenient_int, range_label
