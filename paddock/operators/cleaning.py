@@ -107,6 +107,12 @@ def impute(df: DataFrame, fills: Mapping[str, float]) -> DataFrame:
     return out
 
 
+def impute_median(df: DataFrame, cols: list[str], relative_error: float = 0.001) -> DataFrame:
+    """Fill each column's NULLs with its lower median (exact when ``relative_error`` is 0); doubles out."""
+    found = median_fill_values(df, cols, relative_error)
+    return impute(df, {c: v for c, (_, v) in found.items()})
+
+
 def parse_entries(entries: DataFrame) -> DataFrame:
     """Merged entries to typed, labelled rows before filling: the shared first half of cleaning.
 

@@ -133,6 +133,12 @@ def robust_scale_column(col: str, iqr: float) -> Column:
     return x / F.lit(iqr) if iqr != 0 else F.when(x.isNotNull(), F.lit(0.0))
 
 
+def robust_scale(df: DataFrame, cols: Sequence[str], relative_error: float = SCALE_RELATIVE_ERROR) -> DataFrame:
+    """Adds ``<col>_scaled = x / (Q3 - Q1)`` for each column, without centring (0.0 for a zero range)."""
+    ranges = interquartile_ranges(df, cols, relative_error)
+    return df.select("*", *[robust_scale_column(c, ranges[c]).alias(f"{c}_scaled") for c in cols])
+
+
 def slot_names(vocab: dict[str, list[str]], categorical: Sequence[str], numeric: Sequence[str]) -> list[str]:
     """One name per feature slot: ``column=category`` for one-hot slots, the column name otherwise."""
     names = [f"{c}={cat}" for c in categorical for cat in vocab[c][:-1]]

@@ -47,6 +47,22 @@ def join_dimension(
     return joined.drop(*alias.values())
 
 
+def merge_on_keys(
+    fact: DataFrame,
+    dims: list[tuple[DataFrame, Mapping[str, str], Mapping[str, str]]],
+    how: str = "left",
+) -> DataFrame:
+    """Denormalise ``fact`` through foreign-key joins, one ``(dim, keys, columns)`` triple per table.
+
+    Each triple is applied in order with :func:`join_dimension`; later keys may refer
+    to columns that earlier joins added.
+    """
+    out = fact
+    for dim, keys, columns in dims:
+        out = join_dimension(out, dim, keys, columns, how)
+    return out
+
+
 def merge_entries(
     results: DataFrame,
     races: DataFrame,

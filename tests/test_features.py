@@ -78,3 +78,14 @@ def test_fill_requires_an_observed_value(spark):
     df = spark.createDataFrame([("a", None, "no")], "k string, v double, t string")
     with pytest.raises(ValueError, match="'v'"):
         EntryFeaturizer(numericCols=["v"], categoricalCols=["k"], fillCols=["v"], targetCol="t").fit(df)
+
+
+def test_robust_scale_and_impute_median_helpers(spark):
+    from paddock.operators.cleaning import impute_median
+    from paddock.operators.features import robust_scale
+
+    df = spark.createDataFrame([(float(x),) for x in [1, 2, 3, 4, 5, 6, 7, 100]] + [(None,)], "x double")
+    filled = impute_median(df, ["x"], relative_error=0.0)
+    assert filled.where("x IS NULL").count() == 0 and filled.where("x = 4.0").count() == 2
+    scaled = robust_scale(df, ["x"], relative_error=0.0)
+    assert scaled.where("x = 100.0").first()["x_scaled"] == 25.0

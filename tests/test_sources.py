@@ -68,3 +68,16 @@ def test_merge_keeps_every_result_row(spark, odd_dir):
     results = spark.read.parquet(f"{odd_dir}/race_results.parquet").distinct()
     assert merged.select("resultId").distinct().count() == results.select("result_id").distinct().count()
     assert merged.columns == ENTRIES.fieldNames()
+
+
+def test_merge_on_keys_chains_lookups(spark):
+    from paddock.sources.merge import merge_on_keys
+
+    # Made-up fact and lookup rows; the second lookup joins on a column the first one added.
+    fact = spark.createDataFrame([(1, 10), (2, 20), (3, 99)], "id int, a_id int")
+    a = spark.createDataFrame([(10, "x", 5), (20, "y", 6)], "a_id int, name string, b_id int")
+    b = spark.createDataFrame([(5, "five")], "b_id int, label string")
+    out = merge_on_keys(fact, [(a, {"a_id": "a_id"}, {"name": "a_name", "b_id": "b_id"}),
+                               (b, {"b_id": "b_id"}, {"label": "b_label"})])
+    assert sorted(tuple(r) for r in out.select("id", "a_name", "b_label").collect()) == [
+        (1, "x", "five"), (2, "y", None), (3, None, None)]
