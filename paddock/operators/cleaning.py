@@ -35,7 +35,7 @@ SPARSE_COLUMNS = ("fp1_time", "fp2_time", "fp3_time", "quali_time", "sprint_time
 # Share of missing cells above which a column is dropped.
 MAX_MISSING_SHARE = 0.30
 
-# Rank error of the median fill values in the original cleaning job.
+# Rank error of the approximate median fill values of the cleaning job.
 FILL_RELATIVE_ERROR = 0.1
 
 CATEGORICAL_COLUMNS = ("driver_nationality", "constructor_nationality", "country")

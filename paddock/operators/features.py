@@ -37,7 +37,7 @@ from paddock.functions.hashing import keyed_fold, keyed_split
 from paddock.operators.cleaning import impute, median_fill_values
 from paddock.operators.quantiles import approx_quantiles
 
-# Scaler rank error of the original project; 0 selects exact quartiles.
+# Default rank error of the scaler's quartiles; 0 selects exact quartiles.
 SCALE_RELATIVE_ERROR = 0.001
 DEFAULT_MAX_CATEGORIES = 1000
 

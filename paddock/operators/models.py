@@ -60,7 +60,7 @@ def _product(first: list[Any], second: list[Any]) -> tuple[tuple[Any, Any], ...]
     return tuple((a, b) for a in first for b in second)
 
 
-# The tuning grids of the original workflow, nine points each, in its search order.
+# The tuning grids, nine points each, in search order.
 LOGISTIC = Family(
     "logistic_regression",
     (("regParam", "reg_param", "double"), ("elasticNetParam", "elastic_net_param", "double")),

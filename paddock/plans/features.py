@@ -3,8 +3,8 @@
 The modelling table (cleaned entries with exact median fills) is written once per
 application and source; the fitted :class:`EntryFeaturizer` and the written feature
 table (label, feature vector, keyed split and fold) are shared by every job that
-needs them.  Statistics are fitted on all usable rows, as in the original
-workflow; :mod:`paddock.plans.models` also offers a leak-free nested evaluation.
+needs them.  Statistics are fitted on all usable rows, which defines the
+modelling table; :mod:`paddock.plans.models` also offers a leak-free nested evaluation.
 """
 
 from __future__ import annotations

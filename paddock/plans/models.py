@@ -231,8 +231,8 @@ def forest_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     return slot_weights(spark, model, names)
 
 
-def reference_random_split(spark: SparkSession, source_dir: str, seed: int = 1) -> DataFrame:
-    """The original seeded 70/30 random split of the feature rows.
+def seeded_random_split(spark: SparkSession, source_dir: str, seed: int = 1) -> DataFrame:
+    """A seeded 70/30 random split of the feature rows with Spark's ``randomSplit``.
 
     Unlike the keyed split, which rows fall on which side depends on how the rows
     are partitioned.

@@ -102,7 +102,7 @@ def test_nested_fold_evaluation_shape(spark, tiny_dir):
 
 
 def test_random_split_is_whole_and_disjoint(spark, tiny_dir):
-    rows = models.reference_random_split(spark, tiny_dir).collect()
+    rows = models.seeded_random_split(spark, tiny_dir).collect()
     table = features.keyed_train_test_split(spark, tiny_dir).collect()
     assert sorted(r["resultId"] for r in rows) == sorted(r["resultId"] for r in table)
     share = sum(r["split"] == "train" for r in rows) / len(rows)
