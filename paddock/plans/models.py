@@ -9,7 +9,7 @@ from storage.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -277,3 +277,29 @@ def nested_fold_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
         "grid_order int, reg_param double, elastic_net_param double, fold int, train_rows bigint, "
         "validation_rows bigint, accuracy double",
     )
+
+
+def leak_free_logistic_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Logistic regression tuned and evaluated with every statistic fitted on training rows only.
+
+    A ``Pipeline`` of the featurizer and the classifier is the estimator of the
+    five-fold search, so fill values, vocabularies and ranges are refitted inside
+    every fold and, for the winner, on all training rows.  Held-out rows whose
+    category the training rows never show cannot be encoded and are counted in
+    ``skipped_test_rows``.  One row per held-out metric, as in the podium model jobs.
+    """
+    parsed = parsed_entries(merged_entries(spark, source_dir))
+    rows = save_run_table(spark, with_fold(with_split(parsed)), "leak_free_rows")
+    train = rows.where(F.col("split") == "train")
+    test = rows.where(F.col("split") == "test")
+    classifier = LOGISTIC.estimator()
+    pipeline = Pipeline(stages=[EntryFeaturizer(), classifier])
+    result = grid_search(train, LOGISTIC, estimator=pipeline, param_maps=LOGISTIC.param_maps(classifier))
+    scored = score(result.best_model, test, LOGISTIC)
+    values = classification_metrics(scored).first().asDict()
+    values["roc_auc"] = roc_auc_exact(scored, score="raw_score").first()["roc_auc"]
+    skipped = test.count() - values["rows"]
+    out = [(m, values[m], values["rows"], skipped, best_params_text(result)) for m in METRICS]
+    return spark.createDataFrame(
+        out, "metric string, value double, test_rows bigint, skipped_test_rows bigint, best_params string"
+    )

@@ -120,3 +120,12 @@ def test_statistics_do_not_depend_on_partitioning(spark, tiny_dir):
     b = {r["resultId"]: (r["split"], r["fold"]) for r in split.repartition(8).collect()}
     assert a == b
     assert all(not math.isnan(v) for _, vals in one.values() for v in vals)
+
+
+def test_leak_free_logistic_model(spark, tiny_dir):
+    rows = {r["metric"]: r for r in models.leak_free_logistic_model(spark, tiny_dir).collect()}
+    assert set(rows) == {"accuracy", "weighted_precision", "weighted_recall", "weighted_f1", "roc_auc"}
+    first = rows["accuracy"]
+    assert 0.0 <= first["value"] <= 1.0 and first["value"] == pytest.approx(rows["weighted_recall"]["value"])
+    test_rows = features.keyed_train_test_split(spark, tiny_dir).where("split = 'test'").count()
+    assert first["test_rows"] + first["skipped_test_rows"] >= test_rows
