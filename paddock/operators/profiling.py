@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paddock.functions.parse import MISSING_TOKEN
+from paddock.session import work_root
 
 
 def _q(name: str) -> Column:
@@ -84,19 +85,44 @@ def frequency(df: DataFrame, col: str, where: Column | None = None) -> DataFrame
     return src.groupBy(col).agg(F.count(F.lit(1)).alias("count"))
 
 
+def global_row_number(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
+    """Adds ``name`` = 1, 2, ... in ``order`` (which must be total) without moving all rows to one task.
+
+    Rows are range-partitioned on ``order`` and checkpointed; each partition numbers
+    its own rows, and adds the number of rows in all earlier partitions, taken from a
+    table with one row per partition.
+    """
+    spark = df.sparkSession
+    work_root(spark)  # the checkpoint below needs the shared checkpoint folder
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Materialised once, so the numbering and the partition sizes see the same range
+    # bounds even if Spark would otherwise sample the bounds twice.
+    ranged = df.repartitionByRange(n, *order).withColumn("__part", F.spark_partition_id()).checkpoint()
+    local = ranged.withColumn("__local", F.row_number().over(Window.partitionBy("__part").orderBy(*order)))
+    sizes = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: a bounded table, so the running sum and the broadcast are cheap.
+    offsets = sizes.select("__part", F.coalesce(F.sum("__size").over(earlier), F.lit(0)).alias("__offset"))
+    numbered = local.join(F.broadcast(offsets), "__part")
+    return numbered.withColumn(name, (F.col("__offset") + F.col("__local")).cast("int")).drop(
+        "__part", "__local", "__offset"
+    )
+
+
 def ranked_frequency(
     df: DataFrame, col: str, where: Column | None = None, k: int | None = None
 ) -> DataFrame:
     """:func:`frequency` with ``rank`` 1, 2, ... by count descending, ties by value, NULL last.
 
     With ``k`` only the top ``k`` groups are kept, found with a distributed top-k
-    before numbering.
+    before numbering; without it every group is numbered by :func:`global_row_number`.
     """
     order = [F.col("count").desc(), F.col(col).asc_nulls_last()]
     grouped = frequency(df, col, where)
     if k is not None:
-        grouped = grouped.orderBy(*order).limit(k)
-    return grouped.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+        top = grouped.orderBy(*order).limit(k)
+        return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return global_row_number(grouped, order)
 
 
 def rate_by(df: DataFrame, keys: list[str], positive: Column, extra: list[Column] | None = None) -> DataFrame:

@@ -39,3 +39,23 @@ def test_column_selection_by_role(spark):
     assert select_by_role(df, "numeric", exclude=("id",)).columns == ["x"]
     assert select_by_role(df, "categorical", exclude=("t",)).columns == ["k"]
     assert filter_equals(df, "k", "a").count() == 1
+
+
+def test_global_ranking_matches_sorted_order(spark):
+    import random
+
+    from paddock.operators.profiling import global_row_number
+    from pyspark.sql import functions as F
+
+    rng = random.Random(9)
+    rows = [(f"k{rng.randint(0, 3000)}",) for _ in range(12_000)] + [(None,)] * 3
+    df = spark.createDataFrame(rows, "k string")
+    ranked = ranked_frequency(df, "k").collect()
+    counts: dict = {}
+    for (k,) in rows:
+        counts[k] = counts.get(k, 0) + 1
+    want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0] is None, kv[0] or ""))
+    got = sorted(((r["k"], r["count"], r["rank"]) for r in ranked), key=lambda t: t[2])
+    assert got == [(k, c, i + 1) for i, (k, c) in enumerate(want)]
+    numbered = global_row_number(spark.range(1000).select(F.col("id")), [F.col("id").desc()], partitions=7)
+    assert sorted((r["id"], r["rank"]) for r in numbered.collect()) == [(i, 1000 - i) for i in range(1000)]
