@@ -1,4 +1,7 @@
-"""Column parsers and labels on hand-made values, including malformed ones."""
+"""Column parsers and labels on hand-made values, including malformed ones.
+
+All cell texts here are made up for the tests; the malformed ones are malformed on purpose.
+"""
 
 from __future__ import annotations
 
