@@ -5,7 +5,8 @@ small row naming the batch and its folder is appended to the folder's commit log
 Readers only see batches that have a commit row.  A job stopped at any point
 therefore leaves either a committed batch or an unreferenced folder, and a rerun
 either finds the batch committed and skips it, or writes it again to a fresh
-folder.  Nothing is ever deleted or overwritten.
+folder.  Nothing is ever deleted or overwritten.  A base batch restates all earlier
+ones (a compaction), so readers start from the latest base instead of the first batch.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType(), False),
     T.StructField("path", T.StringType(), False),
     T.StructField("committed_at", T.DoubleType(), False),
+    T.StructField("base", T.BooleanType(), False),
 ])
 
 
@@ -29,8 +31,8 @@ def _commits_path(root: str) -> str:
     return f"{root.rstrip('/')}/_commits"
 
 
-def committed(spark: SparkSession, root: str) -> list[Row]:
-    """The committed batches under ``root`` ordered by ``seq``: one row (the first commit) per batch id."""
+def all_committed(spark: SparkSession, root: str) -> list[Row]:
+    """Every committed batch under ``root`` ordered by ``seq``: one row (the first commit) per batch id."""
     try:
         rows = spark.read.schema(_COMMIT_SCHEMA).parquet(_commits_path(root)).collect()
     except AnalysisException:
@@ -41,16 +43,26 @@ def committed(spark: SparkSession, root: str) -> list[Row]:
     return sorted(first.values(), key=lambda r: (r["seq"], r["committed_at"]))
 
 
+def committed(spark: SparkSession, root: str) -> list[Row]:
+    """The batches a reader needs: the latest base batch (a full restatement) and every later one."""
+    rows = all_committed(spark, root)
+    bases = [i for i, r in enumerate(rows) if r["base"]]
+    return rows[bases[-1]:] if bases else rows
+
+
 def is_committed(spark: SparkSession, root: str, batch_id: str) -> bool:
-    return any(r["batch_id"] == batch_id for r in committed(spark, root))
+    return any(r["batch_id"] == batch_id for r in all_committed(spark, root))
+
 
+def commit_batch(df: DataFrame, root: str, batch_id: str, seq: int, base: bool = False) -> str:
+    """Write ``df`` as batch ``batch_id`` (ordering number ``seq``) under ``root``; returns its folder.
 
-def commit_batch(df: DataFrame, root: str, batch_id: str, seq: int) -> str:
-    """Write ``df`` as batch ``batch_id`` (ordering number ``seq``) under ``root``; returns its folder."""
+    A ``base`` batch restates everything before it, so readers start from it.
+    """
     spark = df.sparkSession
     path = f"{root.rstrip('/')}/data/{batch_id}/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    record = spark.createDataFrame([(batch_id, int(seq), path, time.time())], _COMMIT_SCHEMA)
+    record = spark.createDataFrame([(batch_id, int(seq), path, time.time(), base)], _COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").parquet(_commits_path(root))
     return path
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.sources.batches import commit_batch, committed, read_batches
+from paddock.sources.batches import all_committed, commit_batch, read_batches
 from paddock.sources.merge import merge_entries
 from paddock.sources.schemas import ENTRIES
 
@@ -22,7 +22,7 @@ RACE_KEY = "raceId"
 
 def apply_entries_batch(spark: SparkSession, table_root: str, batch_id: str, entries: DataFrame) -> bool:
     """Upsert merged ``entries`` as batch ``batch_id``; returns False when that batch was already applied."""
-    batches = committed(spark, table_root)
+    batches = all_committed(spark, table_root)
     if any(r["batch_id"] == batch_id for r in batches):
         return False
     seq = max((r["seq"] for r in batches), default=-1) + 1
@@ -30,6 +30,19 @@ def apply_entries_batch(spark: SparkSession, table_root: str, batch_id: str, ent
     return True
 
 
+def compact_entries(spark: SparkSession, table_root: str) -> str:
+    """Restate the current entries as one base batch, so later reads skip the earlier batches.
+
+    Returns the id of the compacted batch.  Rerunning after a stop writes a fresh
+    base; the earlier batches stay in place and the table reads the same.
+    """
+    batches = all_committed(spark, table_root)
+    seq = max((r["seq"] for r in batches), default=-1) + 1
+    batch_id = f"compacted-{seq:012d}"
+    commit_batch(read_entries(spark, table_root), table_root, batch_id, seq, base=True)
+    return batch_id
+
+
 def merge_increment(
     results: DataFrame,
     qualifying: DataFrame,

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paddock.functions.parse import MISSING_TOKEN, in_range
 from paddock.operators.cleaning import CLEANED_COLUMNS, impute, parsed_entries
-from paddock.sources.batches import commit_batch, committed
+from paddock.sources.batches import commit_batch, committed, is_committed
 from paddock.sources.merge import merge_entries
 from paddock.sources.schemas import RACE_RESULTS
 from paddock.sources.tables import read_table
@@ -65,7 +65,7 @@ def _restated(table_root: str):
 
     def write(df: DataFrame, epoch_id: int) -> None:
         batch_id = f"epoch-{epoch_id:012d}"
-        if any(r["batch_id"] == batch_id for r in committed(df.sparkSession, table_root)):
+        if is_committed(df.sparkSession, table_root, batch_id):
             return
         commit_batch(df, table_root, batch_id, epoch_id)
 

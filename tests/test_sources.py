@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from paddock.functions.parse import MISSING_TOKEN
 from paddock.sources.batches import commit_batch, committed
 from paddock.sources.csv import read_csv, write_csv
-from paddock.sources.incremental import apply_entries_batch, read_entries
+from paddock.sources.incremental import apply_entries_batch, compact_entries, read_entries
 from paddock.sources.merge import merge_archive
 from paddock.sources.schemas import ENTRIES
 
@@ -49,6 +49,12 @@ def test_upsert_is_idempotent_and_replaces_races(spark, tiny_dir, tmp_path):
     current = read_entries(spark, root)
     assert {r[0] for r in current.where(F.col("raceId") == cut).select("points").collect()} == {99.0}
     assert current.count() == merged.count()
+    before = sorted(current.collect())
+    compact_entries(spark, root)
+    assert len(committed(spark, root)) == 1
+    assert sorted(read_entries(spark, root).collect()) == before
+    apply_entries_batch(spark, root, "after-compaction", resent.withColumn("points", F.lit(7.0)))
+    assert {r[0] for r in read_entries(spark, root).where(F.col("raceId") == cut).select("points").collect()} == {7.0}
     merged.unpersist()
 
 
