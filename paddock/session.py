@@ -42,7 +42,7 @@ def work_root(spark: SparkSession) -> str:
             root,
         )
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set(CHECKPOINT_CONF, root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 

@@ -59,3 +59,10 @@ def test_global_ranking_matches_sorted_order(spark):
     assert got == [(k, c, i + 1) for i, (k, c) in enumerate(want)]
     numbered = global_row_number(spark.range(1000).select(F.col("id")), [F.col("id").desc()], partitions=7)
     assert sorted((r["id"], r["rank"]) for r in numbered.collect()) == [(i, 1000 - i) for i in range(1000)]
+
+
+def test_work_root_is_stable_within_a_session(spark):
+    from paddock.session import run_folder, work_root
+
+    assert work_root(spark) == work_root(spark)
+    assert run_folder(spark, "job") != run_folder(spark, "job")
