@@ -109,10 +109,31 @@ def exact_lower_quantiles(
 
     small = [c for c in ranks if ns[c] <= collect_limit]
     large = [c for c in ranks if ns[c] > collect_limit]
-    for c in small:
-        out[c] = (ns[c], _ranks_from_counts(values(c), ranks[c]))
+    if small:
+        # Few values: every small column's (value, count) pairs in one bounded collect.
+        parts = [
+            values(c).groupBy("v").agg(F.count(F.lit(1)).alias("c")).select(F.lit(i).alias("t"), "v", "c")
+            for i, c in enumerate(small)
+        ]
+        union = parts[0]
+        for part in parts[1:]:
+            union = union.unionByName(part)
+        grouped: dict[int, list] = {}
+        for row in union.collect():
+            grouped.setdefault(row["t"], []).append(row)
+        for i, c in enumerate(small):
+            pairs = sorted(grouped.get(i, []), key=lambda r: r["v"])
+            picked = []
+            for k in ranks[c]:
+                seen = 0
+                for row in pairs:
+                    seen += row["c"]
+                    if seen >= k:
+                        picked.append(row["v"])
+                        break
+            out[c] = (ns[c], picked)
     if not large:
-        return out
+        return {c: out[c] for c in cols}
     margin = 2 * sketch_error
     probes = [x for p in probs for x in (max(0.0, p - margin), min(1.0, p + margin + 1.0 / collect_limit))]
     doubles = df.select(*[F.col(c).cast("double").alias(c) for c in large])

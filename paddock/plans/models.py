@@ -9,6 +9,8 @@ from storage.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -22,6 +24,7 @@ from paddock.operators.models import (
     FOREST,
     FOREST_SEED,
     LOGISTIC,
+    SEARCH_PARALLELISM,
     SVM,
     Family,
     SearchResult,
@@ -242,23 +245,27 @@ def seeded_random_split(spark: SparkSession, source_dir: str, seed: int = 1) ->
     return train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
 
 
-def nested_fold_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Leak-free fold accuracies of the logistic grid: fill values, ranges and vocabularies refitted per fold.
+def _unfilled_training_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parsed entries before any filling, with keyed split and fold, written once per application."""
+    return remembered(
+        spark, source_dir, "unfilled_split",
+        lambda: save_run_table(
+            spark, with_fold(with_split(parsed_entries(merged_entries(spark, source_dir)))), "unfilled_split"
+        ),
+    )
+
+
+def _fold_accuracies(rows: DataFrame, family: Family = LOGISTIC, folds: int = 5) -> list[tuple]:
+    """Per fold, the featurizer fitted on the other folds, then every grid point scored on the fold.
 
-    Starts from the parsed, unfilled entries.  For each fold, the featurizer is
-    fitted on the other training folds only, then every grid point is fitted on
-    them and scored on the held-out fold.  Rows whose category the fold's
-    vocabulary has never seen are skipped from its validation rows.
+    Returns ``(grid_order, *params, fold, train_rows, validation_rows, accuracy)``
+    tuples.  The featurizer is fitted once per fold and shared by the grid points.
     """
-    parsed = parsed_entries(merged_entries(spark, source_dir))
-    rows = with_fold(with_split(parsed)).where(F.col("split") == "train")
-    rows = save_run_table(spark, rows, "nested_fold_rows")
-    family = LOGISTIC
     estimator = family.estimator()
     maps = family.param_maps(estimator)
     evaluator = accuracy_evaluator()
     out = []
-    for fold in range(5):
+    for fold in range(folds):
         fit_rows = rows.where(F.col("fold") != fold)
         held_out = rows.where(F.col("fold") == fold)
         featurizer = EntryFeaturizer().fit(fit_rows)
@@ -266,12 +273,38 @@ def nested_fold_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
         valid = featurizer.transform(held_out).select("label", "features").cache()
         try:
             n_train, n_valid = train.count(), valid.count()
-            for order, (params, model) in enumerate(zip(family.grid_values, estimator.fit(train, maps)), start=1):
-                accuracy = evaluator.evaluate(model.transform(valid))
-                out.append((order, float(params[0]), float(params[1]), fold, n_train, n_valid, float(accuracy)))
+
+            def accuracy(param_map: dict) -> float:
+                return float(evaluator.evaluate(estimator.fit(train, param_map).transform(valid)))
+
+            # Grid points are fitted in parallel threads that share the cluster, as in the grid searches.
+            with ThreadPoolExecutor(max_workers=SEARCH_PARALLELISM) as pool:
+                accuracies = list(pool.map(accuracy, maps))
+            for order, (params, acc) in enumerate(zip(family.grid_values, accuracies), start=1):
+                out.append((order, *params, fold, n_train, n_valid, acc))
         finally:
             train.unpersist()
             valid.unpersist()
+    return out
+
+
+def _leak_free_folds(spark: SparkSession, source_dir: str) -> list[tuple]:
+    """The logistic grid's leak-free fold accuracies on the training rows, computed once per application."""
+    return remembered(
+        spark, source_dir, "leak_free_folds",
+        lambda: _fold_accuracies(_unfilled_training_split(spark, source_dir).where(F.col("split") == "train")),
+    )
+
+
+def nested_fold_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Leak-free fold accuracies of the logistic grid: fill values, ranges and vocabularies refitted per fold.
+
+    Starts from the parsed, unfilled training entries.  For each fold, the
+    featurizer is fitted on the other training folds only, then every grid point
+    is fitted on them and scored on the held-out fold.  Rows whose category the
+    fold's vocabulary has never seen are skipped from its validation rows.
+    """
+    out = [(o, float(a), float(b), f, nt, nv, acc) for o, a, b, f, nt, nv, acc in _leak_free_folds(spark, source_dir)]
     return spark.createDataFrame(
         out,
         "grid_order int, reg_param double, elastic_net_param double, fold int, train_rows bigint, "
@@ -282,23 +315,29 @@ def nested_fold_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
 def leak_free_logistic_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Logistic regression tuned and evaluated with every statistic fitted on training rows only.
 
-    A ``Pipeline`` of the featurizer and the classifier is the estimator of the
-    five-fold search, so fill values, vocabularies and ranges are refitted inside
-    every fold and, for the winner, on all training rows.  Held-out rows whose
-    category the training rows never show cannot be encoded and are counted in
-    ``skipped_test_rows``.  One row per held-out metric, as in the podium model jobs.
+    The grid point with the best mean fold accuracy (first on ties) of the nested
+    evaluation is refitted, featurizer included, on all training rows and scores
+    the held-out rows.  Held-out rows whose category the training rows never show
+    cannot be encoded and are counted in ``skipped_test_rows``.  One row per
+    held-out metric, as in the podium model jobs.
     """
-    parsed = parsed_entries(merged_entries(spark, source_dir))
-    rows = save_run_table(spark, with_fold(with_split(parsed)), "leak_free_rows")
-    train = rows.where(F.col("split") == "train")
-    test = rows.where(F.col("split") == "test")
+    split = _unfilled_training_split(spark, source_dir)
+    train = split.where(F.col("split") == "train")
+    test = split.where(F.col("split") == "test")
+    folds = _leak_free_folds(spark, source_dir)
+    means = [
+        sum(r[-1] for r in folds if r[0] == order) / 5 for order in range(1, len(LOGISTIC.grid_values) + 1)
+    ]
+    best = max(range(len(means)), key=lambda i: (means[i], -i))
     classifier = LOGISTIC.estimator()
-    pipeline = Pipeline(stages=[EntryFeaturizer(), classifier])
-    result = grid_search(train, LOGISTIC, estimator=pipeline, param_maps=LOGISTIC.param_maps(classifier))
-    scored = score(result.best_model, test, LOGISTIC)
+    for (param, _, _), value in zip(LOGISTIC.grid_params, LOGISTIC.grid_values[best]):
+        classifier.set(classifier.getParam(param), value)
+    model = Pipeline(stages=[EntryFeaturizer(), classifier]).fit(train)
+    scored = score(model, test, LOGISTIC)
     values = classification_metrics(scored).first().asDict()
     values["roc_auc"] = roc_auc_exact(scored, score="raw_score").first()["roc_auc"]
     skipped = test.count() - values["rows"]
+    result = SearchResult(LOGISTIC, means, best, model, 0.0)
     out = [(m, values[m], values["rows"], skipped, best_params_text(result)) for m in METRICS]
     return spark.createDataFrame(
         out, "metric string, value double, test_rows bigint, skipped_test_rows bigint, best_params string"
