@@ -269,6 +269,8 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         .filter("times > 1")
         .select("anchor", "mixed")
     )
+    # Written first, so that the join below reads plain exchanges and can split a hot anchor.
+    anchors = save_run_table(texts.sparkSession, anchors, "repeats")
     # Written once: three steps below start from it.
     shared = save_run_table(texts.sparkSession, found.join(anchors, "anchor"), "repeats")
     contents = (
