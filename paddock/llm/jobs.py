@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.bpe import encode_texts
+from paddock.llm.decontaminate import leaked_documents
 from paddock.llm.language import identify_language, learn_profiles
 from paddock.llm.repeats import remove_repeats
 from paddock.llm.simhash import near_duplicate_groups
@@ -79,3 +80,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return identify_language(docs.select("doc_id", "text"), profiles).select(
         "row.doc_id", (_remainder("row.doc_id", 4) == 2).alias("held_out"), "lang_pred", "score"
     )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the share of it found and whether its values were changed."""
+    return leaked_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
