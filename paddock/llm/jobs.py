@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from paddock.llm.bpe import encode_texts
 from paddock.llm.decontaminate import leaked_documents
 from paddock.llm.language import identify_language, learn_profiles
+from paddock.llm.neighbours import nearest_neighbours
 from paddock.llm.repeats import remove_repeats
 from paddock.llm.simhash import near_duplicate_groups
 from paddock.llm.token_store import read_tokens, with_checksum, write_tokens
@@ -85,3 +86,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the share of it found and whether its values were changed."""
     return leaked_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding, searched among all embeddings."""
+    vectors = table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors.filter("vec_id % 100 = 0"), vectors)
