@@ -18,6 +18,7 @@ from paddock.llm.bpe import encode_texts
 from paddock.llm.decontaminate import leaked_documents
 from paddock.llm.language import identify_language, learn_profiles
 from paddock.llm.neighbours import nearest_neighbours
+from paddock.llm.page_text import main_text
 from paddock.llm.repeats import remove_repeats
 from paddock.llm.simhash import near_duplicate_groups
 from paddock.llm.token_store import read_tokens, with_checksum, write_tokens
@@ -92,3 +93,10 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth embedding, searched among all embeddings."""
     vectors = table(spark, folder, "embeddings")
     return nearest_neighbours(vectors.filter("vec_id % 100 = 0"), vectors)
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, free of menus, footers, adverts and markup."""
+    return main_text(table(spark, folder, "pages").select("page_id", "url", "html")).select(
+        "row.page_id", "row.url", "text", F.char_length("text").cast("long").alias("n_chars")
+    )
