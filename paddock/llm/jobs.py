@@ -19,10 +19,12 @@ from paddock.llm.decontaminate import leaked_documents
 from paddock.llm.language import identify_language, learn_profiles
 from paddock.llm.neighbours import nearest_neighbours
 from paddock.llm.page_text import main_text
+from paddock.llm.quality import STATISTICS, learn_rules, with_statistics
 from paddock.llm.repeats import remove_repeats
 from paddock.llm.simhash import near_duplicate_groups
 from paddock.llm.token_store import read_tokens, with_checksum, write_tokens
 from paddock.session import run_folder
+from paddock.sources.store import save_run_table
 
 VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
@@ -100,3 +102,15 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     return main_text(table(spark, folder, "pages").select("page_id", "url", "html")).select(
         "row.page_id", "row.url", "text", F.char_length("text").cast("long").alias("n_chars")
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document; a third of the labelled documents is held out from learning."""
+    docs = with_statistics(table(spark, folder, "documents").select("doc_id", "text"))
+    docs = save_run_table(spark, docs.select("row.doc_id", *STATISTICS), "quality")
+    labels = table(spark, folder, "labels").select("doc_id", "quality")
+    held_out = _remainder("doc_id", 3) == 1
+    rules = learn_rules(docs.join(labels, "doc_id").filter(~held_out), "quality")
+    return docs.select("doc_id", held_out.alias("held_out"), rules.score().alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int")
+    )
