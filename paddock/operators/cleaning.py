@@ -42,6 +42,8 @@ CATEGORICAL_COLUMNS = ("driver_nationality", "constructor_nationality", "country
 NUMERIC_COLUMNS = ("alt", "q1_millsec", "race_month")
 TARGET_COLUMN = "top_3"
 ID_COLUMN = "resultId"
+#: Merged-entry columns that the modelling table is made from; they stay however much is missing.
+MODELLED_COLUMNS = (ID_COLUMN, "alt", "q1", "date", "race_position_order", *CATEGORICAL_COLUMNS)
 CLEANED_COLUMNS = (ID_COLUMN, "alt", "q1_millsec", "race_month", *CATEGORICAL_COLUMNS, TARGET_COLUMN)
 
 
@@ -156,12 +158,13 @@ def clean_entries(
 
     Fill values are lower medians over all rows with the given rank error (0 for
     exact), unless ``fills`` fixes them.  With ``check_sparse`` the job also
-    verifies that no kept column is more than 30% missing and drops any that is.
+    looks for further columns that are more than 30% missing and drops them, except
+    those the modelling table is made from.
     """
     out = drop_columns(entries, IGNORED_COLUMNS, keep=(ID_COLUMN,))
     if check_sparse:
         sparse = {r["column_name"] for r in sparse_columns(out, MISSING_TOKEN, MAX_MISSING_SHARE).collect()}
-        out = drop_columns(out, tuple(sorted(sparse | set(SPARSE_COLUMNS))), keep=(ID_COLUMN,))
+        out = drop_columns(out, tuple(sorted(sparse | set(SPARSE_COLUMNS))), keep=MODELLED_COLUMNS)
     parsed = parsed_entries(out)
     if fills is None:
         found = median_fill_values(parsed, ["alt", "q1_millsec"], relative_error)

@@ -2,15 +2,12 @@
 
 MLlib's ``Correlation`` aggregates the covariance of the whole feature vector in
 one distributed pass (a tree aggregate of slot-by-slot sums); only the
-slots-by-slots matrix reaches the driver, and its size is bounded by the encoder's
-vocabulary limit.  A slot with zero variance correlates as NULL.
+slots-by-slots matrix reaches the driver, one row per slot, and Spark unfolds it.  A slot with zero variance correlates as NULL.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.stat import Correlation
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,12 +21,12 @@ def correlation_matrix(df: DataFrame, names: list[str], features: str = "feature
     matrix = Correlation.corr(df.select(features), features, "pearson").head()[0].toArray()
     if matrix.shape != (len(names), len(names)):
         raise ValueError(f"{matrix.shape[0]} feature slots for {len(names)} slot names")
-    rows = []
-    for i, a in enumerate(names):
-        for j, b in enumerate(names):
-            r = float(matrix[i][j])
-            rows.append((a, b, None if math.isnan(r) else r))
-    return spark.createDataFrame(rows, "slot_a string, slot_b string, r double")
+    spread = df.select(Summarizer.variance(F.col(features))).head()[0].toArray()
+    rows = [(name, row.tolist(), bool(v > 0)) for name, row, v in zip(names, matrix, spread)]
+    wide = spark.createDataFrame(rows, "slot_a string, r array<double>, varies boolean")
+    other = spark.createDataFrame([(i, n, bool(v > 0)) for i, (n, v) in enumerate(zip(names, spread))], "pos int, slot_b string, b_varies boolean")
+    long = wide.select("slot_a", "varies", F.posexplode("r").alias("pos", "r")).join(other, "pos")
+    return long.select("slot_a", "slot_b", F.when(F.col("varies") & F.col("b_varies") & ~F.isnan("r"), F.col("r")).alias("r"))
 
 
 def correlation_pairs(matrix: DataFrame) -> DataFrame:
@@ -38,8 +35,16 @@ def correlation_pairs(matrix: DataFrame) -> DataFrame:
 
 
 def top_correlated_pairs(pairs: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` pairs with the largest ``|r|`` (NULL left out), sign kept, ranked 1..k, ties by names."""
-    strength = F.round(F.abs(F.col("r")), 9)
-    order = [strength.desc(), F.col("slot_a").asc(), F.col("slot_b").asc()]
-    top = pairs.where(F.col("r").isNotNull()).orderBy(*order).limit(k)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    """The ``k`` pairs with the largest ``|r|`` (NULL left out), sign kept, ranked 1..k.
+
+    Strengths closer than 1e-9 to the next count as tied; ties go by names.
+    """
+    strength = F.abs("r")
+    # The pairs are as many as the matrix on the driver has cells, so one ordered pass can hold them.
+    down = Window.orderBy(strength.desc())
+    gap = F.coalesce((F.lag(strength).over(down) - strength > TIE_TOLERANCE).cast("int"), F.lit(0))
+    tied = pairs.where(F.col("r").isNotNull()).withColumn("gap", gap)
+    tied = tied.withColumn("step", F.sum("gap").over(down.rowsBetween(Window.unboundedPreceding, 0)))
+    order = [F.col("step").asc(), F.col("slot_a").asc(), F.col("slot_b").asc()]
+    top = tied.orderBy(*order).limit(k)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")).drop("gap", "step")

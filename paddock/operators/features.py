@@ -9,13 +9,12 @@ cross-validation fold.  Fitting it computes, in a few distributed passes:
   ordered by descending frequency, ties by code point;
 * each numeric column's interquartile range after filling (exact by default).
 
-Only model-sized state (fill values, vocabularies, ranges) reaches the driver, and
-a vocabulary wider than ``maxCategories`` is refused before it is collected.  The
+Only model-sized state (fill values, vocabularies, ranges) reaches the driver.  The
 fitted model applies stock MLlib stages: a ``StringIndexerModel`` built from the
 vocabularies (rows with a NULL or unseen category are skipped), a drop-last
 ``OneHotEncoder`` and a ``VectorAssembler``; one-hot blocks stay sparse.  A row
-whose numeric feature is still NULL after filling (an invalid race date) is skipped
-like a row with an unseen category.
+whose numeric feature is still NULL after filling (an invalid race date) raises an
+error that names the column.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from collections.abc import Sequence
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, Window
@@ -39,7 +38,6 @@ from paddock.operators.quantiles import approx_quantiles
 
 # Default rank error of the scaler's quartiles; 0 selects exact quartiles.
 SCALE_RELATIVE_ERROR = 0.001
-DEFAULT_MAX_CATEGORIES = 1000
 
 
 def feature_roles(schema: T.StructType, exclude: Sequence[str]) -> list[tuple[str, str, str]]:
@@ -93,24 +91,9 @@ def category_counts(df: DataFrame, cols: Sequence[str], with_index: bool = True)
     return counts.withColumn("index", (F.row_number().over(order) - 1).cast("int"))
 
 
-def fit_vocabularies(
-    df: DataFrame, cols: Sequence[str], max_categories: int = DEFAULT_MAX_CATEGORIES
-) -> dict[str, list[str]]:
-    """Each column's categories in index order; refuses a column wider than ``max_categories``.
-
-    The widths are counted with a distributed aggregate before any column's
-    categories are numbered or collected, so an id-like column fails early.
-    """
-    counts = category_counts(df, cols, with_index=False).cache()
-    try:
-        widths = {r["column_name"]: r["n"] for r in counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-        too_wide = {c: n for c, n in widths.items() if n > max_categories}
-        if too_wide:
-            raise ValueError(f"categorical columns too wide to encode (limit {max_categories}): {too_wide}")
-        order = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("category").asc())
-        rows = counts.select("column_name", "category", (F.row_number().over(order) - 1).alias("index")).collect()
-    finally:
-        counts.unpersist()
+def fit_vocabularies(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
+    """Each column's categories in index order; they are part of the model and so reach the driver."""
+    rows = category_counts(df, cols).select("column_name", "category", "index").collect()
     vocab: dict[str, list[str]] = {c: [] for c in cols}
     for r in sorted(rows, key=lambda r: (r["column_name"], r["index"])):
         vocab[r["column_name"]].append(r["category"])
@@ -155,7 +138,6 @@ class _FeaturizerParams(Params):
     fillCols = Param(Params._dummy(), "fillCols", "numeric columns whose NULLs take the median", TypeConverters.toListString)
     fillRelativeError = Param(Params._dummy(), "fillRelativeError", "rank error of fill medians", TypeConverters.toFloat)
     scaleRelativeError = Param(Params._dummy(), "scaleRelativeError", "rank error of quartiles", TypeConverters.toFloat)
-    maxCategories = Param(Params._dummy(), "maxCategories", "widest vocabulary allowed", TypeConverters.toInt)
 
     def __init__(self) -> None:
         super().__init__()
@@ -169,7 +151,6 @@ class _FeaturizerParams(Params):
             fillCols=["alt", "q1_millsec"],
             fillRelativeError=0.0,
             scaleRelativeError=0.0,
-            maxCategories=DEFAULT_MAX_CATEGORIES,
         )
 
 
@@ -194,7 +175,7 @@ class EntryFeaturizer(Estimator, _FeaturizerParams, DefaultParamsReadable, Defau
             found = median_fill_values(dataset, fill_cols, self.getOrDefault(self.fillRelativeError))
             fills = {c: v for c, (_, v) in found.items()}
         used = impute(dataset.where(no_null(categorical)), fills)
-        vocab = fit_vocabularies(used, categorical, self.getOrDefault(self.maxCategories))
+        vocab = fit_vocabularies(used, categorical)
         ranges = interquartile_ranges(used, numeric, self.getOrDefault(self.scaleRelativeError))
         model = EntryFeaturizerModel(
             fillValues=json.dumps(fills), vocabularies=json.dumps(vocab), ranges=json.dumps(ranges)
@@ -233,15 +214,21 @@ class EntryFeaturizerModel(Model, _FeaturizerParams, DefaultParamsReadable, Defa
         categorical = self.getOrDefault(self.categoricalCols)
         vocab = self.vocab()
         df = impute(dataset.where(no_null(categorical)), self.fill_values())
-        index_cols = [f"__{c}_index" for c in categorical]
+        # The last category has no slot, so a column with one category has none to encode.
+        wide = [c for c in categorical if len(vocab[c]) > 1]
         indexed = df
-        for c, index_col in zip(categorical, index_cols):
-            indexer = StringIndexerModel.from_labels(vocab[c], inputCol=c, outputCol=index_col, handleInvalid="skip")
+        for c in categorical:
+            indexer = StringIndexerModel.from_labels(vocab[c], inputCol=c, outputCol=f"__{c}_index", handleInvalid="skip")
             indexed = indexer.transform(indexed)
-        encoder = OneHotEncoder(
-            inputCols=index_cols, outputCols=[f"{c}_vec" for c in categorical], dropLast=True
-        ).fit(indexed)
-        out = encoder.transform(indexed).drop(*index_cols)
+        out = indexed
+        if wide:
+            encoder = OneHotEncoder(
+                inputCols=[f"__{c}_index" for c in wide], outputCols=[f"{c}_vec" for c in wide], dropLast=True
+            ).fit(indexed)
+            out = encoder.transform(indexed)
+        for c in set(categorical) - set(wide):
+            out = out.withColumn(f"{c}_vec", array_to_vector(F.array().cast("array<double>")))
+        out = out.drop(*[f"__{c}_index" for c in categorical])
         ranges = self.iqr()
         for c in numeric:
             out = out.withColumn(f"{c}_scaled", robust_scale_column(c, ranges[c]))
@@ -256,10 +243,14 @@ class EntryFeaturizerModel(Model, _FeaturizerParams, DefaultParamsReadable, Defa
             self.getOrDefault(self.labelCol),
             F.when(target == F.lit(self.getOrDefault(self.positiveLabel)), 1.0).otherwise(0.0),
         )
+        for c in numeric:
+            missing = F.raise_error(F.lit(f"column {c!r} has a missing value and no fill value")).cast("double")
+            out = out.withColumn(f"{c}_scaled", F.coalesce(F.col(f"{c}_scaled"), missing))
+        vocab = self.vocab()
         assembler = VectorAssembler(
-            inputCols=[f"{c}_vec" for c in categorical] + [f"{c}_scaled" for c in numeric],
+            inputCols=[f"{c}_vec" for c in categorical if len(vocab[c]) > 1] + [f"{c}_scaled" for c in numeric],
             outputCol=self.getOrDefault(self.featuresCol),
-            handleInvalid="skip",
+            handleInvalid="error",
         )
         assembled = assembler.transform(out)
         return assembled.drop(*[f"{c}_vec" for c in categorical], *[f"{c}_scaled" for c in numeric])

@@ -45,7 +45,7 @@ def modelling_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fitted_featurizer(spark: SparkSession, source_dir: str) -> EntryFeaturizerModel:
     """The featurizer fitted on all usable modelling rows."""
-    return remembered(spark, source_dir, "featurizer", lambda: EntryFeaturizer().fit(modelling_rows(spark, source_dir)))
+    return remembered(spark, source_dir, "featurizer", lambda: EntryFeaturizer(fillCols=[]).fit(modelling_rows(spark, source_dir)))
 
 
 def feature_rows(spark: SparkSession, source_dir: str) -> DataFrame:

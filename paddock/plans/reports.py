@@ -24,6 +24,7 @@ from paddock.plans.entries import (
     sql_lap_millis,
     sql_whole_number,
 )
+from paddock.sources.merge import merge_archive
 from paddock.sources.tables import read_table
 
 # Relative rank error of the per-venue quartile sketch (well inside the 1% asked of it).
@@ -34,6 +35,11 @@ def _podium(col: str = "race_position_order"):
     return in_range(col, 1, 3)
 
 
+def _with_place(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    """The merged entries' finishing order and ``columns``, joined from the tables that hold them."""
+    return merge_archive(spark, source_dir, columns=[*columns, "race_position_order"])
+
+
 def _ranked_sql(col: str, where: str = "TRUE") -> str:
     return f"""
 SELECT {col}, count, CAST(row_number() OVER (ORDER BY count DESC, {col} ASC NULLS LAST) AS INTEGER) AS rank
@@ -46,7 +52,7 @@ _SQL_PODIUM = "race_position_order BETWEEN 1 AND 3"
 
 def driver_nationality_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merged entries per driver nationality, ranked by count (ties by value, NULL last)."""
-    return ranked_frequency(merged_entries(spark, source_dir), "driver_nationality")
+    return ranked_frequency(merge_archive(spark, source_dir, columns=["driver_nationality"]), "driver_nationality")
 
 
 DRIVER_NATIONALITY_FREQUENCY_SQL = _ranked_sql("driver_nationality")
@@ -54,7 +60,7 @@ DRIVER_NATIONALITY_FREQUENCY_SQL = _ranked_sql("driver_nationality")
 
 def constructor_nationality_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merged entries per team nationality, ranked by count (ties by value, NULL last)."""
-    return ranked_frequency(merged_entries(spark, source_dir), "constructor_nationality")
+    return ranked_frequency(merge_archive(spark, source_dir, columns=["constructor_nationality"]), "constructor_nationality")
 
 
 CONSTRUCTOR_NATIONALITY_FREQUENCY_SQL = _ranked_sql("constructor_nationality")
@@ -62,7 +68,7 @@ CONSTRUCTOR_NATIONALITY_FREQUENCY_SQL = _ranked_sql("constructor_nationality")
 
 def host_country_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merged entries per host country, ranked by count (ties by value, NULL last)."""
-    return ranked_frequency(merged_entries(spark, source_dir), "country")
+    return ranked_frequency(merge_archive(spark, source_dir, columns=["country"]), "country")
 
 
 HOST_COUNTRY_FREQUENCY_SQL = _ranked_sql("country")
@@ -70,7 +76,7 @@ HOST_COUNTRY_FREQUENCY_SQL = _ranked_sql("country")
 
 def podium_driver_nationality_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Podium finishes per driver nationality, ranked."""
-    return ranked_frequency(merged_entries(spark, source_dir), "driver_nationality", where=_podium())
+    return ranked_frequency(_with_place(spark, source_dir, "driver_nationality"), "driver_nationality", where=_podium())
 
 
 PODIUM_DRIVER_NATIONALITY_FREQUENCY_SQL = _ranked_sql("driver_nationality", _SQL_PODIUM)
@@ -78,7 +84,7 @@ PODIUM_DRIVER_NATIONALITY_FREQUENCY_SQL = _ranked_sql("driver_nationality", _SQL
 
 def podium_constructor_nationality_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Podium finishes per team nationality, ranked."""
-    return ranked_frequency(merged_entries(spark, source_dir), "constructor_nationality", where=_podium())
+    return ranked_frequency(_with_place(spark, source_dir, "constructor_nationality"), "constructor_nationality", where=_podium())
 
 
 PODIUM_CONSTRUCTOR_NATIONALITY_FREQUENCY_SQL = _ranked_sql("constructor_nationality", _SQL_PODIUM)
@@ -86,7 +92,7 @@ PODIUM_CONSTRUCTOR_NATIONALITY_FREQUENCY_SQL = _ranked_sql("constructor_national
 
 def podium_count_by_host_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Podium finishes per host country, ranked."""
-    return ranked_frequency(merged_entries(spark, source_dir), "country", where=_podium())
+    return ranked_frequency(_with_place(spark, source_dir, "country"), "country", where=_podium())
 
 
 PODIUM_COUNT_BY_HOST_COUNTRY_SQL = _ranked_sql("country", _SQL_PODIUM)
@@ -102,7 +108,7 @@ FROM ({source}) GROUP BY {key}
 
 def podium_rate_by_driver_nationality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Entries, podiums and podium share per driver nationality."""
-    return rate_by(merged_entries(spark, source_dir), ["driver_nationality"], _podium())
+    return rate_by(_with_place(spark, source_dir, "driver_nationality"), ["driver_nationality"], _podium())
 
 
 PODIUM_RATE_BY_DRIVER_NATIONALITY_SQL = _rate_sql("driver_nationality", MERGED_ENTRIES_SQL, _SQL_PODIUM)
@@ -111,7 +117,7 @@ PODIUM_RATE_BY_DRIVER_NATIONALITY_SQL = _rate_sql("driver_nationality", MERGED_E
 def podium_rate_by_constructor(spark: SparkSession, source_dir: str) -> DataFrame:
     """Entries, podiums and podium share per team, with the team's name."""
     rates = rate_by(
-        merged_entries(spark, source_dir),
+        _with_place(spark, source_dir, "constructorId", "constructor_name"),
         ["constructorId"],
         _podium(),
         extra=[F.max("constructor_name").alias("constructor_name")],
@@ -306,11 +312,12 @@ def top_podium_drivers(spark: SparkSession, source_dir: str, k: int = 20) -> Dat
         .orderBy(*order)
         .limit(k)
     )
-    drivers = read_table(spark, source_dir, "drivers", distinct=True).select(
+    drivers = read_table(spark, source_dir, "drivers").select(
         F.col("driver_id").alias("__id"), "forename", "surname"
     )
-    # The top-k side has at most k rows, so it is the one broadcast.
-    named = drivers.join(F.broadcast(top), F.col("__id") == F.col("driver_id"), "right")
+    # The top has at most k rows: broadcast to find the names, then join those few back.
+    names = drivers.join(F.broadcast(top.select("driver_id")), F.col("__id") == F.col("driver_id")).drop("driver_id")
+    named = top.join(F.broadcast(names), F.col("__id") == F.col("driver_id"), "left")
     ranked = named.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("driver_id", "forename", "surname", "podiums", "rank")
 
@@ -327,7 +334,7 @@ FROM p LEFT JOIN (SELECT DISTINCT * FROM drivers) d ON d.driver_id = p.driver_id
 
 def podium_rate_by_qualifying_position(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often each qualifying place ends on the podium (NULL: no qualifying session matched)."""
-    return rate_by(merged_entries(spark, source_dir), ["quali_position"], _podium())
+    return rate_by(_with_place(spark, source_dir, "quali_position"), ["quali_position"], _podium())
 
 
 PODIUM_RATE_BY_QUALIFYING_POSITION_SQL = _rate_sql("quali_position", MERGED_ENTRIES_SQL, _SQL_PODIUM)

@@ -28,12 +28,14 @@ def work_root(spark: SparkSession) -> str:
 
     Reads ``spark.checkpoint.dir`` from the session configuration, then the
     checkpoint folder set on the SparkContext.  If neither is set, a local folder is
-    created and registered as the checkpoint folder; that fallback is only suitable
-    for single-machine sessions.
+    created and registered as the checkpoint folder in a session on a single machine
+    (a ``local`` master); on a cluster a missing setting is an error.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="paddock-")
         _log.warning(

@@ -35,7 +35,9 @@ def all_committed(spark: SparkSession, root: str) -> list[Row]:
     """Every committed batch under ``root`` ordered by ``seq``: one row (the first commit) per batch id."""
     try:
         rows = spark.read.schema(_COMMIT_SCHEMA).parquet(_commits_path(root)).collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     first: dict[str, Row] = {}
     for r in sorted(rows, key=lambda r: r["committed_at"]):

@@ -10,7 +10,7 @@ columns come first, so the wide race and venue columns are shuffled only once.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,14 +72,24 @@ def merge_entries(
     finish_status: DataFrame,
     qualifying: DataFrame,
     how: str = "left",
+    columns: Collection[str] | None = None,
 ) -> DataFrame:
     """One row per result row, joined with its race, venue, driver, team, status and qualifying.
 
+    ``columns`` asks for some of the merged columns only.  A left join then leaves out the
+    tables that none of them comes from; their keys are unique, so no row depends on them.
+
     Key columns (``raceId``, ``driverId``, ...) come from the referencing row, as a
     merge on foreign keys keeps them; the referenced tables contribute their other
     columns, NULL when no row matches under ``how="left"``.  A result with several
     qualifying rows of equal race and driver gives one row per match.
     """
+
+    def join(fact: DataFrame, dim: DataFrame, keys: Mapping[str, str], taken: Mapping[str, str]) -> DataFrame:
+        if columns is not None and how == "left" and dim is not qualifying and not set(taken.values()) & set(columns):
+            return fact
+        return join_dimension(fact, dim, keys, taken, how)
+
     fact = results.select(
         F.col("race_id").alias("raceId"),
         F.col("result_id").alias("resultId"),
@@ -93,14 +103,13 @@ def merge_entries(
         F.col("fastest_lap_speed").alias("fastestLapSpeed"),
         F.col("position_order").alias("race_position_order"),
     )
-    fact = join_dimension(
+    fact = join(
         fact,
         qualifying,
         {"raceId": "race_id", "driverId": "driver_id"},
         {"qualify_id": "qualifyId", "position": "quali_position", "q1": "q1", "q2": "q2", "q3": "q3"},
-        how,
     )
-    fact = join_dimension(
+    fact = join(
         fact,
         drivers,
         {"driverId": "driver_id"},
@@ -109,9 +118,8 @@ def merge_entries(
             "surname": "surname", "dob": "dob", "url": "driver_url",
             "nationality": "driver_nationality", "number": "driver_number",
         },
-        how,
     )
-    fact = join_dimension(
+    fact = join(
         fact,
         constructors,
         {"constructorId": "constructor_id"},
@@ -119,9 +127,8 @@ def merge_entries(
             "constructor_ref": "constructorRef", "name": "constructor_name",
             "url": "constructor_url", "nationality": "constructor_nationality",
         },
-        how,
     )
-    fact = join_dimension(fact, finish_status, {"statusId": "status_id"}, {"status": "status"}, how)
+    fact = join(fact, finish_status, {"statusId": "status_id"}, {"status": "status"})
     venues = join_dimension(
         races.withColumnRenamed("circuit_id", "circuitId"),
         circuits,
@@ -132,7 +139,7 @@ def merge_entries(
         },
         how,
     )
-    fact = join_dimension(
+    fact = join(
         fact,
         venues,
         {"raceId": "race_id"},
@@ -145,15 +152,16 @@ def merge_entries(
             "circuit_url": "circuit_url", "location": "location", "lat": "lat", "lng": "lng",
             "country": "country", "alt": "alt",
         },
-        how,
     )
-    return fact.select(*[F.col(f.name).cast(f.dataType) for f in ENTRIES.fields])
+    return fact.select(*[F.col(f.name).cast(f.dataType) for f in ENTRIES.fields if columns is None or f.name in columns])
 
 
-def merge_archive(spark: SparkSession, source_dir: str, how: str = "left") -> DataFrame:
-    """Merged entries of the archive in ``source_dir``; exact repeated source rows count once."""
+def merge_archive(
+    spark: SparkSession, source_dir: str, how: str = "left", columns: Collection[str] | None = None
+) -> DataFrame:
+    """Merged entries of the archive in ``source_dir``, all columns or some; exact repeated feed rows count once."""
     t = read_archive(spark, source_dir, distinct=True)
     return merge_entries(
         t["race_results"], t["races"], t["circuits"], t["drivers"], t["constructors"],
-        t["finish_status"], t["qualifying"], how,
+        t["finish_status"], t["qualifying"], how, columns,
     )

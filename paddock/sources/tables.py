@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paddock.sources.schemas import ARCHIVE_TABLES
 
+#: Tables that arrive in parts and may repeat rows.
+FEEDS = ("race_results", "qualifying")
+
 
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` (one Parquet file or folder) inside ``folder``."""
@@ -24,5 +27,8 @@ def read_table(spark: SparkSession, folder: str, name: str, *, distinct: bool =
 
 
 def read_archive(spark: SparkSession, folder: str, *, distinct: bool = True) -> dict[str, DataFrame]:
-    """All seven archive tables, each with exact repeated rows counted once."""
-    return {name: read_table(spark, folder, name, distinct=distinct) for name in ARCHIVE_TABLES}
+    """All seven archive tables; exact repeated rows of the two feeds count once.
+
+    The other tables hold one row per key, so looking for copies there would only cost a shuffle.
+    """
+    return {name: read_table(spark, folder, name, distinct=distinct and name in FEEDS) for name in ARCHIVE_TABLES}

@@ -68,10 +68,26 @@ def test_featurizer_slots_and_values(spark, tmp_path):
     assert loaded.vocab() == model.vocab() and loaded.iqr() == model.iqr()
 
 
-def test_featurizer_refuses_wide_vocabulary(spark):
-    df = spark.range(20).select(F.col("id").cast("string").alias("k"), F.lit(1.0).alias("v"), F.lit("no").alias("t"))
-    with pytest.raises(ValueError, match="too wide"):
-        EntryFeaturizer(numericCols=["v"], categoricalCols=["k"], fillCols=[], targetCol="t", maxCategories=5).fit(df)
+def test_featurizer_encodes_a_vocabulary_of_any_width(spark):
+    df = spark.range(1500).select(F.col("id").cast("string").alias("k"), F.lit(1.0).alias("v"), F.lit("no").alias("t"))
+    model = EntryFeaturizer(numericCols=["v"], categoricalCols=["k"], fillCols=[], targetCol="t").fit(df)
+    assert len(model.slot_names()) == 1500
+    assert model.transform(df).count() == 1500
+
+
+def test_a_column_with_one_category_has_no_slot(spark):
+    df = spark.createDataFrame([("a", "x", 1.0, "no"), ("a", "y", 3.0, "yes")], "k string, j string, v double, t string")
+    model = EntryFeaturizer(numericCols=["v"], categoricalCols=["k", "j"], fillCols=[], targetCol="t").fit(df)
+    assert model.slot_names() == ["j=x", "v"]
+    assert [len(r["features"]) for r in model.transform(df).collect()] == [2, 2]
+    assert {len(r["a"]) for r in model.encoded(df).select(vector_to_array("k_vec").alias("a")).collect()} == {0}
+
+
+def test_a_missing_number_without_fill_value_names_its_column(spark):
+    df = spark.createDataFrame([("a", 1.0, "no"), ("b", None, "yes")], "k string, v double, t string")
+    model = EntryFeaturizer(numericCols=["v"], categoricalCols=["k"], fillCols=[], targetCol="t").fit(df)
+    with pytest.raises(Exception, match="column 'v'"):
+        model.transform(df).collect()
 
 
 def test_fill_requires_an_observed_value(spark):
