@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 from paddock.llm.common import col, text_steps
 
 #: Words, chunks and token pairs remembered per worker; a full memory starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 #: A chunk's last character stands this much higher inside the automaton: it ends a word.
 _END = 256
 #: Printable characters below U+0250: they are in composed form and lower-case one by one.

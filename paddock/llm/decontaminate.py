@@ -57,7 +57,7 @@ class _Codes(dict):
             codes.append(xxhash.xxh3_64_intdigest(token.lower()) & ~15 | flags)
         packed = codes.tobytes()
         if len(chunk) <= 60:
-            if len(self) > 600_000:
+            if len(self) > 200_000:
                 self.clear()
             self[chunk] = packed
         return packed
