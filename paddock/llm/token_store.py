@@ -42,8 +42,7 @@ def _encoder(spec: str) -> TextEncoder:
     letter = {b: c for c, b in byte_letters().items()}
 
     def encode_word(word: bytes) -> list[int]:
-        written = word.decode() if word.isascii() else word.decode("latin-1").translate(letter)
-        return [token.id for token in model.tokenize(written)]
+        return [token.id for token in model.tokenize(word.decode("latin-1").translate(letter))]
 
     return TextEncoder(json.loads(spec), encode_word)
 
