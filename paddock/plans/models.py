@@ -9,6 +9,7 @@ from storage.
 
 from __future__ import annotations
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -17,10 +18,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators.cleaning import ID_COLUMN, parsed_entries
+from paddock.operators.cleaning import CATEGORICAL_COLUMNS, ID_COLUMN, parsed_entries
 from paddock.operators.evaluation import classification_metrics, majority_baseline, roc_auc_exact
-from paddock.operators.features import EntryFeaturizer, with_fold, with_split
+from paddock.operators.features import EntryFeaturizer, no_null, with_fold, with_split
 from paddock.operators.models import (
+    FOLDS,
     FOREST,
     FOREST_SEED,
     LOGISTIC,
@@ -126,12 +128,41 @@ def scored_test_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.select("family", ID_COLUMN, "label", "raw_score", "probability", "prediction")
 
 
-def _podium_model(spark: SparkSession, source_dir: str, family: Family) -> DataFrame:
-    values = family_metrics(spark, source_dir, family)
+def podium_threshold_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the tuned logistic model when a podium is called above 5%, 10%, ... 95%.
+
+    Podiums are rare, so the model hardly ever calls one at 50%; a lower threshold trades
+    precision for recall.
+    """
+    called, hit = F.col("probability"), F.col("label") == 1.0
+    levels = range(5, 100, 5)
+    counts = scored_test(spark, source_dir, LOGISTIC).agg(
+        F.count_if(hit).alias("positives"),
+        *[F.count_if(called > p / 100).alias(f"called_{p}") for p in levels],
+        *[F.count_if((called > p / 100) & hit).alias(f"hits_{p}") for p in levels],
+    )
+    rows = F.array(*[
+        F.struct(F.lit(p).alias("threshold_pct"), F.col(f"called_{p}").alias("called"), F.col(f"hits_{p}").alias("hits"))
+        for p in levels
+    ])
+    return counts.select("positives", F.inline(rows)).select(
+        "threshold_pct", "called", "hits", "positives",
+        F.try_divide("hits", "called").alias("precision"),
+        F.try_divide("hits", "positives").alias("recall"),
+        F.try_divide(2 * F.col("hits"), F.col("called") + F.col("positives")).alias("f1"),
+    )
+
+
+def metric_table(spark: SparkSession, values: dict[str, float]) -> DataFrame:
+    """One row per held-out metric, each with the number of rows it was measured on."""
     rows = [(m, values[m], values["rows"]) for m in METRICS]
     return spark.createDataFrame(rows, "metric string, value double, test_rows bigint")
 
 
+def _podium_model(spark: SparkSession, source_dir: str, family: Family) -> DataFrame:
+    return metric_table(spark, family_metrics(spark, source_dir, family))
+
+
 def logistic_podium_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tuned logistic regression: held-out accuracy, weighted precision, recall, F1 and exact ROC area."""
     return _podium_model(spark, source_dir, LOGISTIC)
@@ -255,7 +286,7 @@ def _unfilled_training_split(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _fold_accuracies(rows: DataFrame, family: Family = LOGISTIC, folds: int = 5) -> list[tuple]:
+def _fold_accuracies(rows: DataFrame, family: Family, folds: int = FOLDS) -> list[tuple]:
     """Per fold, the featurizer fitted on the other folds, then every grid point scored on the fold.
 
     Returns ``(grid_order, *params, fold, train_rows, validation_rows, accuracy)``
@@ -288,12 +319,44 @@ def _fold_accuracies(rows: DataFrame, family: Family = LOGISTIC, folds: int = 5)
     return out
 
 
-def _leak_free_folds(spark: SparkSession, source_dir: str) -> list[tuple]:
-    """The logistic grid's leak-free fold accuracies on the training rows, computed once per application."""
-    return remembered(
-        spark, source_dir, "leak_free_folds",
-        lambda: _fold_accuracies(_unfilled_training_split(spark, source_dir).where(F.col("split") == "train")),
-    )
+def _leak_free_search(spark: SparkSession, source_dir: str, family: Family) -> SearchResult:
+    """The family's grid search with every statistic refitted per fold, then on all training rows for the winner.
+
+    The winner is the first grid point with the best mean fold accuracy.  Run once per
+    application; ``extra["folds"]`` keeps the accuracy of every grid point in every fold.
+    """
+
+    def build() -> SearchResult:
+        train = _unfilled_training_split(spark, source_dir).where(F.col("split") == "train")
+        start = time.perf_counter()
+        folds = _fold_accuracies(train, family)
+        means = [
+            sum(r[-1] for r in folds if r[0] == order) / FOLDS for order in range(1, len(family.grid_values) + 1)
+        ]
+        best = max(range(len(means)), key=lambda i: (means[i], -i))
+        classifier = family.estimator()
+        for (param, _, _), value in zip(family.grid_params, family.grid_values[best]):
+            classifier.set(classifier.getParam(param), value)
+        model = Pipeline(stages=[EntryFeaturizer(), classifier]).fit(train)
+        return SearchResult(family, means, best, model, time.perf_counter() - start, {"folds": folds})
+
+    return remembered(spark, source_dir, f"leak_free:{family.name}", build)
+
+
+def _leak_free_metrics(spark: SparkSession, source_dir: str, family: Family) -> dict[str, float]:
+    """Held-out metrics of the leak-free winner; ``skipped`` counts test rows with a category it never saw."""
+
+    def build() -> dict[str, float]:
+        test = _unfilled_training_split(spark, source_dir).where((F.col("split") == "test") & no_null(CATEGORICAL_COLUMNS))
+        model = _leak_free_search(spark, source_dir, family).best_model
+        scored = save_run_table(spark, score(model, test, family), f"leak_free_{family.name}")
+        values = classification_metrics(scored).first().asDict()
+        values["roc_auc"] = roc_auc_exact(scored, score="raw_score").first()["roc_auc"]
+        values["majority_accuracy"] = majority_baseline(scored).first()["majority_accuracy"]
+        values["skipped"] = test.count() - values["rows"]
+        return values
+
+    return remembered(spark, source_dir, f"leak_free_metrics:{family.name}", build)
 
 
 def nested_fold_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -304,9 +367,8 @@ def nested_fold_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
     is fitted on them and scored on the held-out fold.  Rows whose category the
     fold's vocabulary has never seen are skipped from its validation rows.
     """
-    out = [(o, float(a), float(b), f, nt, nv, acc) for o, a, b, f, nt, nv, acc in _leak_free_folds(spark, source_dir)]
     return spark.createDataFrame(
-        out,
+        _leak_free_search(spark, source_dir, LOGISTIC).extra["folds"],
         "grid_order int, reg_param double, elastic_net_param double, fold int, train_rows bigint, "
         "validation_rows bigint, accuracy double",
     )
@@ -315,30 +377,32 @@ def nested_fold_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
 def leak_free_logistic_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Logistic regression tuned and evaluated with every statistic fitted on training rows only.
 
-    The grid point with the best mean fold accuracy (first on ties) of the nested
-    evaluation is refitted, featurizer included, on all training rows and scores
-    the held-out rows.  Held-out rows whose category the training rows never show
-    cannot be encoded and are counted in ``skipped_test_rows``.  One row per
-    held-out metric, as in the podium model jobs.
+    One row per held-out metric, as in the podium model jobs.  Held-out rows whose category
+    the training rows never show cannot be encoded and are counted in ``skipped_test_rows``.
     """
-    split = _unfilled_training_split(spark, source_dir)
-    train = split.where(F.col("split") == "train")
-    test = split.where(F.col("split") == "test")
-    folds = _leak_free_folds(spark, source_dir)
-    means = [
-        sum(r[-1] for r in folds if r[0] == order) / 5 for order in range(1, len(LOGISTIC.grid_values) + 1)
-    ]
-    best = max(range(len(means)), key=lambda i: (means[i], -i))
-    classifier = LOGISTIC.estimator()
-    for (param, _, _), value in zip(LOGISTIC.grid_params, LOGISTIC.grid_values[best]):
-        classifier.set(classifier.getParam(param), value)
-    model = Pipeline(stages=[EntryFeaturizer(), classifier]).fit(train)
-    scored = score(model, test, LOGISTIC)
-    values = classification_metrics(scored).first().asDict()
-    values["roc_auc"] = roc_auc_exact(scored, score="raw_score").first()["roc_auc"]
-    skipped = test.count() - values["rows"]
-    result = SearchResult(LOGISTIC, means, best, model, 0.0)
-    out = [(m, values[m], values["rows"], skipped, best_params_text(result)) for m in METRICS]
+    values = _leak_free_metrics(spark, source_dir, LOGISTIC)
+    best = best_params_text(_leak_free_search(spark, source_dir, LOGISTIC))
+    return metric_table(spark, values).select(
+        "*", F.lit(values["skipped"]).cast("bigint").alias("skipped_test_rows"), F.lit(best).alias("best_params")
+    )
+
+
+def leak_free_model_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three families side by side, with fill values, ranges and vocabularies fitted on training rows only.
+
+    Inside the search those statistics come from the rows outside the fold.  Held-out rows with
+    a category that the training rows never show are skipped and counted.
+    """
+    rows = []
+    for family in (LOGISTIC, FOREST, SVM):
+        result = _leak_free_search(spark, source_dir, family)
+        m = _leak_free_metrics(spark, source_dir, family)
+        rows.append((
+            family.name, best_params_text(result), m["accuracy"], m["weighted_f1"], m["roc_auc"],
+            result.fit_seconds, m["majority_accuracy"], m["rows"], m["skipped"],
+        ))
     return spark.createDataFrame(
-        out, "metric string, value double, test_rows bigint, skipped_test_rows bigint, best_params string"
+        rows,
+        "family string, best_params string, accuracy double, weighted_f1 double, roc_auc double, "
+        "fit_seconds double, majority_accuracy double, scored_rows bigint, skipped_rows bigint",
     )

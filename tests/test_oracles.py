@@ -7,6 +7,7 @@ import pytest
 import paddock.plans.entries as entries
 import paddock.plans.evaluation as evaluation
 import paddock.plans.features as features
+import paddock.plans.history as history
 import paddock.plans.reports as reports
 from oracle import assert_matches_sql
 
@@ -50,6 +51,7 @@ CASES = [
     (features.cross_validation_folds, features.CROSS_VALIDATION_FOLDS_SQL),
     (features.split_class_balance, features.SPLIT_CLASS_BALANCE_SQL),
     (features.majority_class_baseline, features.MAJORITY_CLASS_BASELINE_SQL),
+    (history.pre_race_history, history.PRE_RACE_HISTORY_SQL),
     (evaluation.grid_rule_confusion, evaluation.GRID_RULE_CONFUSION_SQL),
     (evaluation.grid_rule_metrics, evaluation.GRID_RULE_METRICS_SQL),
     (evaluation.grid_rule_roc_auc_exact, evaluation.GRID_RULE_ROC_AUC_EXACT_SQL),
