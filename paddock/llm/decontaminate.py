@@ -1,9 +1,9 @@
 """Finding benchmark questions in a corpus, also with changed numbers, names and units.
 
 Texts are reduced to templates: numbers, names and units after a number become typed
-placeholders.  Windows of template words are hashed, and equal hashes join documents with
-benchmark items.  A document holds an item if enough of the item's windows appear in line, and
-if each placeholder value of the item always stands for the same value in the document: a
+placeholders, a name of several words a single one.  Windows of template words are hashed, and
+equal hashes join documents with benchmark items.  A document holds an item if enough of the
+item's windows appear in line, a few words added or left out aside, and if each placeholder value of the item always stands for the same value in the document: a
 question asked with other figures passes, a chance likeness of sentence patterns does not.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,8 @@ from paddock.llm.common import col, text_steps
 WINDOW = 8
 #: Items of fewer words are too common as phrases to tell a leak from plain language.
 SHORTEST = 5
+#: Words that may be added or missing inside one copy of an item.
+MOST_SHIFTED = 8
 #: Bits of the fixed-size filter that spares documents' windows without any counterpart the join.
 FILTER_BITS = 1 << 26
 
@@ -39,7 +42,7 @@ _TOKENS = re.compile(r"\d+(?:[.,]\d+)*|[^\W\d_]+|[.!?:\n]").findall
 _CAPITAL, _NUMBER, _UNIT, _STOP = 1, 2, 4, 8
 _FLAGS = np.uint64(15)
 _PLACES = np.random.default_rng(7).integers(1, 1 << 63, WINDOW, np.uint64) * np.uint64(2) + np.uint64(1)
-_WINDOWS = "key binary, window long, at int, slots array<string>"
+_WINDOWS = "key binary, window long, at int, slots array<string>, size int"
 
 
 class _Codes(dict):
@@ -66,8 +69,12 @@ class _Codes(dict):
 _codes = _Codes()
 
 
-def template_windows(text: str, sizes: list[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per window size: hashes, which of them hold enough plain words, the tokens that are words, which are placeholders."""
+def template_windows(text: str, sizes: list[int] | None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per window size: hashes, which of them hold enough plain words, and how the template's words lie in the text.
+
+    The latter are the token each word starts at, which words are placeholders, and which tokens
+    continue the name before them.  Without ``sizes`` the text's own size is taken.
+    """
     chunks = text.replace("\n", " \n ").split(" ")
     codes = np.frombuffer(b"".join(map(_codes.__getitem__, chunks)), np.uint64)
     if not len(codes):
@@ -76,19 +83,28 @@ def template_windows(text: str, sizes: list[int]) -> Iterator[tuple[int, np.ndar
     before = np.concatenate(([np.int8(_STOP)], flags[:-1]))
     number = (flags & _NUMBER) > 0
     unit = ((flags & _UNIT) > 0) & ((before & _NUMBER) > 0)
-    name = ((flags & _CAPITAL) > 0) & ((before & _STOP) == 0)
+    name = ((flags & _CAPITAL) > 0) & ((before & _STOP) == 0) & ~unit
+    further = name & np.concatenate(([False], name[:-1]))
     codes = np.where(number, np.uint64(2), np.where(unit, np.uint64(4), np.where(name, np.uint64(1), codes | _FLAGS)))
-    kept = np.flatnonzero((flags & _STOP) == 0)
+    kept = np.flatnonzero(((flags & _STOP) == 0) & ~further)
     codes, slot = codes[kept], (number | unit | name)[kept]
     plain = np.concatenate(([0], np.cumsum(~slot)))
-    for size in sizes:
+    for size in sizes or [min(WINDOW, len(codes))] * (len(codes) >= SHORTEST):
         n = len(codes) - size + 1
         if n > 0:
             hashes = np.full(n, size, np.uint64)
             for i in range(size):
                 hashes += codes[i : i + n] * _PLACES[i]
             hashes ^= hashes >> np.uint64(32)
-            yield size, hashes, 2 * (plain[size:] - plain[:-size]) >= size, kept, slot
+            yield size, hashes, 2 * (plain[size:] - plain[:-size]) >= size, kept, slot, further
+
+
+def _value(words: list[str], further: np.ndarray, at: int) -> str:
+    """What the placeholder that starts at a token stands for."""
+    stop = at + 1
+    while stop < len(words) and further[stop]:
+        stop += 1
+    return " ".join(words[at:stop]).lower()
 
 
 def _windows(sizes: list[int] | None, known: np.ndarray | None):
@@ -98,27 +114,25 @@ def _windows(sizes: list[int] | None, known: np.ndarray | None):
         for batch in text_steps(batches, "text"):
             rows: list[tuple] = []
             for key, text in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist()):
-                own = sizes or [min(WINDOW, sum(w not in ".!?:\n" for w in _TOKENS(text)))]
-                if own[0] < SHORTEST:
-                    continue
-                for size, hashes, usable, kept, slot in template_windows(text, own):
+                for size, hashes, usable, kept, slot, further in template_windows(text, sizes):
                     if known is not None:
                         bit = hashes & np.uint64(FILTER_BITS - 1)
                         usable = usable & ((known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0)
                     places = np.flatnonzero(usable).tolist()
                     words = _TOKENS(text) if places else []
                     for at in places:
-                        slots = [words[kept[i]].lower() for i in range(at, at + size) if slot[i]]
-                        rows.append((key, int(hashes[at].view(np.int64)), at, slots))
-            columns = list(zip(*rows)) or [[], [], [], []]
+                        slots = [_value(words, further, kept[i]) for i in range(at, at + size) if slot[i]]
+                        rows.append((key, int(hashes[at].view(np.int64)), at, slots, size))
+            columns = list(zip(*rows)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(columns[0], pa.binary()),
                     pa.array(columns[1], pa.int64()),
                     pa.array(columns[2], pa.int32()),
                     pa.array(columns[3], pa.list_(pa.string())),
+                    pa.array(columns[4], pa.int32()),
                 ],
-                names=["key", "window", "at", "slots"],
+                names=["key", "window", "at", "slots", "size"],
             )
 
     return windows
@@ -142,6 +156,52 @@ def _filter(items: DataFrame) -> np.ndarray:
     return words.view(np.uint8)
 
 
+def copies_in_line(parts: list[dict], places: list[int], size: int) -> Iterator[tuple[float, bool]]:
+    """Share found and whether values changed, for every likely copy of an item in a text.
+
+    ``parts`` holds what was found per ``distance`` between text and item: the item's windows
+    (``matched``) and what its values stand for (``pairs``).  A word added or left out moves the
+    rest of a copy to a neighbouring distance, so each part takes in the neighbours that agree with
+    its values.  Windows across such a break cannot be equal and count as found.  ``places`` are
+    the item's windows in order, each of ``size`` words.
+    """
+    parts = sorted(parts, key=lambda p: p["distance"])
+    distances = [p["distance"] for p in parts]
+    for part, distance in zip(parts, distances):
+        near = parts[bisect_left(distances, distance - MOST_SHIFTED) : bisect_right(distances, distance + MOST_SHIFTED)]
+        near.sort(key=lambda p: (p is not part, -len(p["matched"]), abs(p["distance"] - distance)))
+        values: dict[str, str] = {}
+        found: dict[int, int] = {}
+        for other in near:
+            pairs = {p["own"]: p["slots"] for p in other["pairs"]}
+            if all(values.get(own, value) == value for own, value in pairs.items()):
+                values |= pairs
+                found = dict.fromkeys(other["matched"], other["distance"]) | found
+        line = sorted(found)
+        across = sum(
+            min(size, bisect_left(places, b) - bisect_right(places, a)) for a, b in zip(line, line[1:]) if found[a] != found[b]
+        )
+        yield (len(line) + across) / len(places), any(own != value for own, value in values.items())
+
+
+def _copies(share: float):
+    def copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [
+                (r["key"], r["item_key"], found, changed)
+                for r in batch.to_pylist()
+                for found, changed in copies_in_line(r["parts"], r["places"], r["size"])
+                if found >= share
+            ]
+            columns = list(zip(*rows)) or [[]] * 4
+            types = (pa.binary(), pa.binary(), pa.float64(), pa.bool_())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, types)], names=["key", "item_key", "found", "changed"]
+            )
+
+    return copies
+
+
 def leaked_items(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_text: str = "text", share: float = 0.5) -> DataFrame:
     """``(key, item_key, found, changed)``: which texts hold which benchmark items.
 
@@ -151,37 +211,33 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, text: str = "text", item
     """
     spark = docs.sparkSession
     items = _keyed(benchmark, item_text).distinct().mapInArrow(_windows(None, None), _WINDOWS)
-    lengths = (
-        _keyed(benchmark, item_text)
-        .select(F.size(F.regexp_extract_all("text", F.lit(r"[\p{L}]+|[0-9]+(?:[.,][0-9]+)*"), F.lit(0))).alias("n"))
-        .select(F.least("n", F.lit(WINDOW)).alias("n"))
-        .filter(f"n >= {SHORTEST}")
-        .distinct()
-        .collect()
-    )
-    sizes = sorted({r.n for r in lengths} | {WINDOW})
+    sizes = [r["size"] for r in items.select("size").distinct().collect()]
     known = spark.sparkContext.broadcast(_filter(items))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _windows(sizes, known.value)(batches)
+        if sizes:
+            yield from _windows(sizes, known.value)(batches)
 
-    items = items.select(F.col("key").alias("item_key"), "window", F.col("at").alias("place"), F.col("slots").alias("own"))
-    totals = items.groupBy("item_key").agg(F.count("*").alias("windows"))
-    hits = _keyed(docs, text).mapInArrow(windows, _WINDOWS).join(items, "window")
+    items = items.select(F.col("key").alias("item_key"), "window", F.col("at").alias("place"), F.col("slots").alias("own"), "size")
+    totals = items.groupBy("item_key", "size").agg(F.sort_array(F.collect_list("place")).alias("places"))
+    hits = _keyed(docs, text).mapInArrow(windows, _WINDOWS).drop("size").join(items, "window")
     lined_up = (
-        # One copy of an item keeps one distance to it; a second copy in the text has another.
-        hits.groupBy("key", "item_key", (F.col("at") - F.col("place")).alias("distance"))
+        # One copy of an item keeps its distance to it up to a few words; a second copy in the text has another.
+        hits.groupBy("key", "item_key", "size", (F.col("at") - F.col("place")).alias("distance"))
         .agg(
-            F.countDistinct("place").alias("matched"),
+            F.collect_set("place").alias("matched"),
             F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("own", "slots")))).alias("pairs"),
         )
         .filter(F.size("pairs") == F.size(F.array_distinct(F.col("pairs.own"))))
-        .withColumn("changed", F.exists("pairs", lambda p: p["own"] != p["slots"]))
+        .groupBy("key", "item_key", "size")
+        .agg(F.collect_list(F.struct("distance", "matched", "pairs")).alias("parts"))
     )
+    reach = F.size(F.array_distinct(F.flatten("parts.matched"))) + (F.size("parts") - 1) * F.col("size")
     return (
-        lined_up.join(totals, "item_key")
-        .withColumn("found", F.col("matched") / F.col("windows"))
-        .filter(F.col("found") >= share)
+        lined_up.join(totals, ["item_key", "size"])
+        .filter(reach >= share * F.size("places"))
+        .select("key", "item_key", "parts", "places", "size")
+        .mapInArrow(_copies(share), "key binary, item_key binary, found double, changed boolean")
         .groupBy("key", "item_key")
         .agg(F.max("found").alias("found"), F.min("changed").alias("changed"))
     )

@@ -173,6 +173,20 @@ def test_benchmark_items_are_found_with_other_values(spark):
     assert without_leaks(docs, items.limit(0)).count() == docs.count()
 
 
+def test_benchmark_items_are_found_with_words_added_or_left_out(spark):
+    item = "Today Tom walks from the old mill to the market and buys 12 red apples for the long way back home"
+    docs = texts(spark, [
+        item.replace("Tom", "Mary Ann").replace("12", "7"),
+        item.replace("the market", "the busy market"),
+        item.replace("the market", "market"),
+        "Today Tom walks from the old mill to the river and sells 12 boats.",
+    ])
+    items = spark.createDataFrame([(1, item)], "item_id int, text string")
+    assert {r.doc_id: (r.found, r.changed) for r in leaked_documents(docs, items).collect()} == {
+        0: (1.0, True), 1: (1.0, False), 2: (1.0, False)
+    }
+
+
 def test_languages_and_quality_on_held_out_rows(spark, tiny_dir):
     docs = spark.read.parquet(f"{tiny_dir}/documents.parquet")
     known, new = F.col("doc_id") % 4 != 0, F.col("doc_id") % 4 == 0
