@@ -5,6 +5,8 @@ placeholders, a name of several words a single one.  Windows of template words a
 equal hashes join documents with benchmark items.  A document holds an item if enough of the
 item's windows appear in line, a few words added or left out aside, and if each placeholder value of the item always stands for the same value in the document: a
 question asked with other figures passes, a chance likeness of sentence patterns does not.
+Windows of the literal words are searched for in the same way, so that an exact copy is found
+also where numbers and names leave too little of a template.
 """
 
 from __future__ import annotations
@@ -23,8 +25,10 @@ from pyspark.sql import functions as F
 from paddock.llm.common import col, text_steps
 
 WINDOW = 8
-#: Items of fewer words are too common as phrases to tell a leak from plain language.
+#: Fewer words are too common as a phrase: they make no template, and count literally only as a sentence of their own.
 SHORTEST = 5
+#: Added to the size of windows of literal words, to tell them from templates.
+LITERAL = 16
 #: Words that may be added or missing inside one copy of an item.
 MOST_SHIFTED = 8
 #: Bits of the fixed-size filter that spares documents' windows without any counterpart the join.
@@ -38,11 +42,12 @@ UNITS = frozenset(
     "minutes h hr hour hours day days week weeks month months year years cent cents dollar dollars euro euros percent "
     "degree degrees".split()
 )
-_TOKENS = re.compile(r"\d+(?:[.,]\d+)*|[^\W\d_]+|[.!?:\n]").findall
+_STOPS = ".!?:\n。！？："
+_TOKENS = re.compile(rf"\d+(?:[.,]\d+)*|[^\W\d_]+|[{_STOPS}]").findall
 _CAPITAL, _NUMBER, _UNIT, _STOP = 1, 2, 4, 8
 _FLAGS = np.uint64(15)
 _PLACES = np.random.default_rng(7).integers(1, 1 << 63, WINDOW, np.uint64) * np.uint64(2) + np.uint64(1)
-_WINDOWS = "key binary, window long, at int, slots array<string>, size int"
+_WINDOWS = "key binary, window long, at int, slots array<string>, kind int"
 
 
 class _Codes(dict):
@@ -51,7 +56,7 @@ class _Codes(dict):
     def __missing__(self, chunk: str) -> bytes:
         codes = array("Q")
         for token in _TOKENS(chunk):
-            if token in ".!?:\n":
+            if token in _STOPS:
                 flags = _STOP
             elif token[0].isdecimal():
                 flags = _NUMBER
@@ -69,34 +74,50 @@ class _Codes(dict):
 _codes = _Codes()
 
 
-def template_windows(text: str, sizes: list[int] | None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per window size: hashes, which of them hold enough plain words, and how the template's words lie in the text.
+def text_windows(text: str, kinds: list[int] | None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per kind of window: hashes, which of them tell enough, and how the words lie in the text.
 
-    The latter are the token each word starts at, which words are placeholders, and which tokens
-    continue the name before them.  Without ``sizes`` the text's own size is taken.
+    A kind is a window's size, plus ``LITERAL`` if it holds the words as they are and not as a
+    template.  Without ``kinds`` the text's own sizes are taken.  The words are given by the token
+    each starts at, which are placeholders, and which tokens continue the name before them.
     """
     chunks = text.replace("\n", " \n ").split(" ")
     codes = np.frombuffer(b"".join(map(_codes.__getitem__, chunks)), np.uint64)
     if not len(codes):
         return
     flags = (codes & _FLAGS).astype(np.int8)
+    stop = (flags & _STOP) > 0
     before = np.concatenate(([np.int8(_STOP)], flags[:-1]))
     number = (flags & _NUMBER) > 0
     unit = ((flags & _UNIT) > 0) & ((before & _NUMBER) > 0)
     name = ((flags & _CAPITAL) > 0) & ((before & _STOP) == 0) & ~unit
     further = name & np.concatenate(([False], name[:-1]))
-    codes = np.where(number, np.uint64(2), np.where(unit, np.uint64(4), np.where(name, np.uint64(1), codes | _FLAGS)))
-    kept = np.flatnonzero(((flags & _STOP) == 0) & ~further)
-    codes, slot = codes[kept], (number | unit | name)[kept]
+    literal = codes | _FLAGS
+    template = np.where(number, np.uint64(2), np.where(unit, np.uint64(4), np.where(name, np.uint64(1), literal)))
+    words, kept = np.flatnonzero(~stop), np.flatnonzero(~stop & ~further)
+    literal, template, slot = literal[words], template[kept], (number | unit | name)[kept]
+    if kinds is None:
+        kinds = [min(WINDOW, len(template))] * (len(template) >= SHORTEST)
+        kinds += [LITERAL + min(WINDOW, len(literal))] * (len(literal) > 0)
     plain = np.concatenate(([0], np.cumsum(~slot)))
-    for size in sizes or [min(WINDOW, len(codes))] * (len(codes) >= SHORTEST):
+    for kind in kinds:
+        size = kind % LITERAL
+        codes = literal if kind > LITERAL else template
         n = len(codes) - size + 1
-        if n > 0:
-            hashes = np.full(n, size, np.uint64)
-            for i in range(size):
-                hashes += codes[i : i + n] * _PLACES[i]
-            hashes ^= hashes >> np.uint64(32)
-            yield size, hashes, 2 * (plain[size:] - plain[:-size]) >= size, kept, slot, further
+        if n <= 0:
+            continue
+        hashes = np.full(n, kind, np.uint64)
+        for i in range(size):
+            hashes += codes[i : i + n] * _PLACES[i]
+        hashes ^= hashes >> np.uint64(32)
+        if kind < LITERAL:
+            yield kind, hashes, 2 * (plain[size:] - plain[:-size]) >= size, kept, slot, further
+            continue
+        usable = np.ones(n, bool)
+        if size < SHORTEST:
+            ended = np.concatenate((stop[1:], [True]))
+            usable = ((before[words[:n]] & _STOP) > 0) & ended[words[size - 1 :]]
+        yield kind, hashes, usable, words, np.zeros(len(words), bool), further
 
 
 def _value(words: list[str], further: np.ndarray, at: int) -> str:
@@ -107,22 +128,22 @@ def _value(words: list[str], further: np.ndarray, at: int) -> str:
     return " ".join(words[at:stop]).lower()
 
 
-def _windows(sizes: list[int] | None, known: np.ndarray | None):
-    """Template windows of texts: all of an item's own size, or those of ``sizes`` that pass the filter."""
+def _windows(kinds: list[int] | None, known: np.ndarray | None):
+    """Windows of texts: all of an item's own sizes, or those of ``kinds`` that pass the filter."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_steps(batches, "text"):
             rows: list[tuple] = []
             for key, text in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist()):
-                for size, hashes, usable, kept, slot, further in template_windows(text, sizes):
+                for kind, hashes, usable, kept, slot, further in text_windows(text, kinds):
                     if known is not None:
                         bit = hashes & np.uint64(FILTER_BITS - 1)
                         usable = usable & ((known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0)
                     places = np.flatnonzero(usable).tolist()
                     words = _TOKENS(text) if places else []
                     for at in places:
-                        slots = [_value(words, further, kept[i]) for i in range(at, at + size) if slot[i]]
-                        rows.append((key, int(hashes[at].view(np.int64)), at, slots, size))
+                        slots = [_value(words, further, kept[i]) for i in range(at, at + kind % LITERAL) if slot[i]]
+                        rows.append((key, int(hashes[at].view(np.int64)), at, slots, kind))
             columns = list(zip(*rows)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(
                 [
@@ -132,7 +153,7 @@ def _windows(sizes: list[int] | None, known: np.ndarray | None):
                     pa.array(columns[3], pa.list_(pa.string())),
                     pa.array(columns[4], pa.int32()),
                 ],
-                names=["key", "window", "at", "slots", "size"],
+                names=["key", "window", "at", "slots", "kind"],
             )
 
     return windows
@@ -188,9 +209,10 @@ def _copies(share: float):
     def copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [
-                (r["key"], r["item_key"], found, changed)
+                # Literal words say nothing of the values outside them: a template found as well decides.
+                (r["key"], r["item_key"], found, changed if r["kind"] < LITERAL else None)
                 for r in batch.to_pylist()
-                for found, changed in copies_in_line(r["parts"], r["places"], r["size"])
+                for found, changed in copies_in_line(r["parts"], r["places"], r["kind"] % LITERAL)
                 if found >= share
             ]
             columns = list(zip(*rows)) or [[]] * 4
@@ -211,35 +233,35 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, text: str = "text", item
     """
     spark = docs.sparkSession
     items = _keyed(benchmark, item_text).distinct().mapInArrow(_windows(None, None), _WINDOWS)
-    sizes = [r["size"] for r in items.select("size").distinct().collect()]
+    kinds = [r["kind"] for r in items.select("kind").distinct().collect()]
     known = spark.sparkContext.broadcast(_filter(items))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if sizes:
-            yield from _windows(sizes, known.value)(batches)
+        if kinds:
+            yield from _windows(kinds, known.value)(batches)
 
-    items = items.select(F.col("key").alias("item_key"), "window", F.col("at").alias("place"), F.col("slots").alias("own"), "size")
-    totals = items.groupBy("item_key", "size").agg(F.sort_array(F.collect_list("place")).alias("places"))
-    hits = _keyed(docs, text).mapInArrow(windows, _WINDOWS).drop("size").join(items, "window")
+    items = items.select(F.col("key").alias("item_key"), "window", F.col("at").alias("place"), F.col("slots").alias("own"), "kind")
+    totals = items.groupBy("item_key", "kind").agg(F.sort_array(F.collect_list("place")).alias("places"))
+    hits = _keyed(docs, text).mapInArrow(windows, _WINDOWS).drop("kind").join(items, "window")
     lined_up = (
         # One copy of an item keeps its distance to it up to a few words; a second copy in the text has another.
-        hits.groupBy("key", "item_key", "size", (F.col("at") - F.col("place")).alias("distance"))
+        hits.groupBy("key", "item_key", "kind", (F.col("at") - F.col("place")).alias("distance"))
         .agg(
             F.collect_set("place").alias("matched"),
             F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("own", "slots")))).alias("pairs"),
         )
         .filter(F.size("pairs") == F.size(F.array_distinct(F.col("pairs.own"))))
-        .groupBy("key", "item_key", "size")
+        .groupBy("key", "item_key", "kind")
         .agg(F.collect_list(F.struct("distance", "matched", "pairs")).alias("parts"))
     )
-    reach = F.size(F.array_distinct(F.flatten("parts.matched"))) + (F.size("parts") - 1) * F.col("size")
+    reach = F.size(F.array_distinct(F.flatten("parts.matched"))) + (F.size("parts") - 1) * WINDOW
     return (
-        lined_up.join(totals, ["item_key", "size"])
+        lined_up.join(totals, ["item_key", "kind"])
         .filter(reach >= share * F.size("places"))
-        .select("key", "item_key", "parts", "places", "size")
+        .select("key", "item_key", "parts", "places", "kind")
         .mapInArrow(_copies(share), "key binary, item_key binary, found double, changed boolean")
         .groupBy("key", "item_key")
-        .agg(F.max("found").alias("found"), F.min("changed").alias("changed"))
+        .agg(F.max("found").alias("found"), F.coalesce(F.min("changed"), F.lit(False)).alias("changed"))
     )
 
 
@@ -248,8 +270,9 @@ def leaked_documents(
 ) -> DataFrame:
     """``(id, item_id, found, changed)`` for every document and benchmark item it holds.
 
-    Null and empty texts hold nothing, and items of under five words are not searched for.  Repeated
-    rows of either table repeat in the result.  Empty tables give an empty result.
+    Null and empty texts hold nothing, and items of under five words are found only where they
+    stand as sentences or lines of their own.  Repeated rows of either table repeat in the result.
+    Empty tables give an empty result.
     """
     leaks = leaked_items(docs, benchmark, text, item_text)
     keyed = docs.select(col(id).alias("doc"), F.unhex(F.md5(col(text).cast("binary"))).alias("key"))

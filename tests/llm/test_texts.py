@@ -173,6 +173,13 @@ def test_benchmark_items_are_found_with_other_values(spark):
     assert without_leaks(docs, items.limit(0)).count() == docs.count()
 
 
+def test_exact_copies_of_any_benchmark_item_are_found(spark):
+    rows = ["What is 12 + 45 * 3 - 7?", "Solve 3x + 5 = 20", "Which river runs through Paris", "Who Was Anne Of Cleves", "What is 6 * 7?", "日本の首都は?"]
+    items = spark.createDataFrame(list(enumerate(rows)), "item_id int, text string")
+    docs = texts(spark, [*(f"Well, she asked, {r} And so on." for r in rows[:4]), *(f"A quiz. {r} And so on." for r in rows[4:]), "so what is 6 or 7 to us"])
+    assert {(r.doc_id, r.item_id, r.changed) for r in leaked_documents(docs, items).collect()} == {(i, i, False) for i in range(6)}
+
+
 def test_benchmark_items_are_found_with_words_added_or_left_out(spark):
     item = "Today Tom walks from the old mill to the market and buys 12 red apples for the long way back home"
     docs = texts(spark, [
