@@ -177,6 +177,17 @@ def _filter(items: DataFrame) -> np.ndarray:
     return words.view(np.uint8)
 
 
+def shared_windows(texts: DataFrame, items: DataFrame, kinds: list[int]) -> DataFrame:
+    """The texts' windows that items may have too, once for all copies of a text."""
+    known = texts.sparkSession.sparkContext.broadcast(_filter(items))
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if kinds:
+            yield from _windows(kinds, known.value)(batches)
+
+    return texts.mapInArrow(windows, _WINDOWS).distinct()
+
+
 def copies_in_line(parts: list[dict], places: list[int], size: int) -> Iterator[tuple[float, bool]]:
     """Share found and whether values changed, for every likely copy of an item in a text.
 
@@ -231,18 +242,13 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, text: str = "text", item
     the share of the item's windows that appear in line in the document, ``share`` or more;
     ``changed`` tells whether numbers, names or units differ from the item's.
     """
-    spark = docs.sparkSession
     items = _keyed(benchmark, item_text).distinct().mapInArrow(_windows(None, None), _WINDOWS)
     kinds = [r["kind"] for r in items.select("kind").distinct().collect()]
-    known = spark.sparkContext.broadcast(_filter(items))
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if kinds:
-            yield from _windows(kinds, known.value)(batches)
+    found = shared_windows(_keyed(docs, text), items, kinds)
 
     items = items.select(F.col("key").alias("item_key"), "window", F.col("at").alias("place"), F.col("slots").alias("own"), "kind")
     totals = items.groupBy("item_key", "kind").agg(F.sort_array(F.collect_list("place")).alias("places"))
-    hits = _keyed(docs, text).mapInArrow(windows, _WINDOWS).drop("kind").join(items, "window")
+    hits = found.drop("kind").join(items, "window")
     lined_up = (
         # One copy of an item keeps its distance to it up to a few words; a second copy in the text has another.
         hits.groupBy("key", "item_key", "kind", (F.col("at") - F.col("place")).alias("distance"))

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from paddock.llm.bpe import encode_texts
 from paddock.llm.components import connected_components
-from paddock.llm.decontaminate import leaked_documents, without_leaks
+from paddock.llm.decontaminate import _WINDOWS, LITERAL, WINDOW, _windows, leaked_documents, shared_windows, without_leaks
 from paddock.llm.jobs import vocabulary_file
 from paddock.llm.language import identify_language, learn_profiles
 from paddock.llm.quality import STATISTICS, learn_rules, with_statistics
@@ -180,6 +180,13 @@ def test_exact_copies_of_any_benchmark_item_are_found(spark):
     assert {(r.doc_id, r.item_id, r.changed) for r in leaked_documents(docs, items).collect()} == {(i, i, False) for i in range(6)}
 
 
+def test_copies_of_a_text_share_their_windows(spark):
+    text = "How many of the nine old ships in the harbour came back"
+    copies = spark.createDataFrame([(b"k", text)] * 50, "key binary, text string")
+    items = copies.limit(1).mapInArrow(_windows(None, None), _WINDOWS)
+    assert shared_windows(copies, items, [WINDOW, LITERAL + WINDOW]).count() == items.count() > 0
+
+
 def test_benchmark_items_are_found_with_words_added_or_left_out(spark):
     item = "Today Tom walks from the old mill to the market and buys 12 red apples for the long way back home"
     docs = texts(spark, [
