@@ -4,7 +4,8 @@ A table hashes a vector by where it falls on a few random lines, each cut into e
 near vector that misses the query's bucket usually lies one step aside on lines where the query
 is close to a step's edge.  Each query therefore visits a table's buckets in order of estimated
 success, the sum of squared distances to the edges crossed (Lv et al., "Multi-Probe LSH",
-2007).  The candidates of all tables are merged and ranked by their exact distance.
+2007).  The candidates of all tables are merged and ranked by their exact distance.  Queries that
+stand so far from the rest that too few candidates share their buckets are compared with every row.
 """
 
 from __future__ import annotations
@@ -19,12 +20,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.common import col
+from paddock.sources.store import save_run_table
 
 TABLES, LINES, PROBES = 8, 8, 100
 #: Length of a step, in standard deviations of the data along a random line.
 STEP = 2.0
 #: Vectors of one bucket that one task compares; larger buckets are split.
 BUCKET_ROWS = 10_000
+#: Queries that one task compares with a block of all rows.
+QUERY_ROWS = 1_000
 #: Index rows that meet in one group of buckets.
 CELL_ROWS = 20_000
 _HASHED = "id long, vector binary, bucket long"
@@ -90,6 +94,38 @@ def _hash(step: float, probes: int):
     return hashed
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows with their vector's length for a bucket."""
+    for batch in batches:
+        vectors = batch.column("vector").to_pylist()
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column("id"),
+                pa.array([np.array(v).tobytes() for v in vectors], pa.binary()),
+                pa.array([len(v) for v in vectors], pa.int64()),
+            ],
+            names=["id", "vector", "bucket"],
+        )
+
+
+def _nearest_of_all(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest rows of each query within every block of rows, none left out."""
+    queries, rows = (t.select("id", "vector").mapInArrow(_packed, _HASHED) for t in (queries, rows))
+    blocks = queries.groupBy("bucket").agg(F.ceil(F.count("*") / QUERY_ROWS).cast("int").alias("blocks"))
+    parts = rows.groupBy("bucket").agg(F.ceil(F.count("*") / BUCKET_ROWS).cast("int").alias("parts"))
+    grid = blocks.join(parts, "bucket")
+    block, part = (F.pmod(F.xxhash64("id"), n).cast("int") for n in ("blocks", "parts"))
+    every_block, every_part = (F.explode(F.sequence(F.lit(0), F.col(n) - 1)) for n in ("blocks", "parts"))
+    left, right = (
+        t.select("id", "vector", F.xxhash64("bucket", "block", "part").alias("place")).groupBy("place")
+        for t in (
+            queries.join(grid, "bucket").withColumn("block", block).withColumn("part", every_part),
+            rows.join(grid, "bucket").withColumn("part", part).withColumn("block", every_block),
+        )
+    )
+    return left.cogroup(right).applyInArrow(_nearest_in_buckets(k), "query_id long, id long, score double")
+
+
 def _nearest_in_buckets(k: int):
     def nearest(queries: pa.Table, rows: pa.Table) -> pa.Table:
         """The ``k`` nearest rows of each query within each bucket that both have."""
@@ -130,6 +166,7 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, id: str = "vec_id
     * Vectors of different lengths never meet.  Copies of a vector are searched once and all rank.
     * The index holds every row.  Neighbours can be missed: recall depends on the constants
       above and on how far neighbours stand out from the rest.
+    * Every query gets ``k`` neighbours, or all there are if fewer.
     """
     def usable(rows: DataFrame) -> DataFrame:
         given = rows.select(col(id).cast("long").alias("id"), col(vector).cast("array<double>").alias("vector"))
@@ -158,9 +195,16 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, id: str = "vec_id
     )
     found = left.cogroup(right).applyInArrow(_nearest_in_buckets(k), "query_id long, id long, score double")
     best = Window.partitionBy("query_id").orderBy("score", "id")
-    return (
-        found.distinct()
-        .withColumn("rank", F.row_number().over(best))
-        .filter(F.col("rank") <= k)
-        .select("query_id", "rank", col("id").alias(id), "score")
-    )
+
+    def ranked(rows: DataFrame) -> DataFrame:
+        return rows.distinct().withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+
+    # Written first: it tells which queries found too few.
+    near = save_run_table(queries.sparkSession, ranked(found), "neighbours")
+    served = near.filter(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    short = save_run_table(queries.sparkSession, asked.join(served, "id", "left_anti"), "neighbours")
+    if not short.isEmpty():
+        near = near.join(served.withColumnRenamed("id", "query_id"), "query_id", "left_semi").unionByName(
+            ranked(_nearest_of_all(short, held, k))
+        )
+    return near.select("query_id", "rank", col("id").alias(id), "score")

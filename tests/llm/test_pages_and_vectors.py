@@ -50,3 +50,16 @@ def test_neighbours_are_exact_distances_with_high_recall(spark):
             assert [i for _, i, _ in own] == list(range(100, 110))
     assert hits >= 0.9 * total
     assert not {r.vec_id for r in found} & {i for i, _ in odd}
+
+
+def test_far_queries_and_small_tables_find_all_they_can(spark):
+    random = np.random.default_rng(5)
+    vectors = random.normal(size=(400, 16))
+    vectors[0] *= 40
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    away = np.sqrt(((vectors - vectors[0]) ** 2).sum(axis=1))
+    found = nearest_neighbours(table.filter("vec_id = 0"), table).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == np.argsort(away)[1:11].tolist()
+    few = table.filter("vec_id BETWEEN 1 AND 8")
+    assert nearest_neighbours(few, few).count() == 8 * 7
+    assert nearest_neighbours(few, few.limit(0)).count() == 0
