@@ -6,7 +6,8 @@ Web Pages", 2003).  A node's content matters if it differs from page to page and
 the same text fills it everywhere; its presentation matters if what it is built of varies.
 Both are measured by entropy over the host's pages.  Each page then loses the branches of low
 importance, and with them the elements that say themselves that they are no article text,
-such as menus, footers and forms.  What a page marks up as its article stays, however often
+such as menus, footers and forms.  A class or id says so only of parts beside the article: names
+of headings, of the article and of what it lies in do not count.  What a page marks up as its article stays, however often
 the site repeats it.
 """
 
@@ -29,6 +30,8 @@ from paddock.sources.store import save_run_table
 LEAST_IMPORTANCE = 0.3
 #: Share of a node's importance that its presentation decides; the rest is its content.
 PRESENTATION = 0.1
+#: Names that would leave a smaller share of a page without article or top heading are ignored.
+LEAST_LEFT = 0.1
 
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
@@ -55,33 +58,37 @@ _NOISE_NAMES = frozenset(
     "breadcrumbs pagination sidebar footer cookie cookies consent notice popup modal newsletter subscribe signup login "
     "search share sharing social comment comments disqus related recommended widget".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_NEVER_BY_NAME = _HEADINGS | {"html", "body", "article", "main"}
+_ROLE_MAIN = re.compile(r"\brole\s*=\s*[\"']?main\b", re.I)
 #: The head of a site is noise, the head of an article is not.
 _SITE_HEAD = frozenset("header masthead banner".split())
 
 
 def page_blocks(html: str) -> list[tuple[str, str, bool]]:
     """``(path, text, in an article)`` of every block of text that is not noise by its own markup."""
-    blocks: list[tuple[str, str, bool]] = []
-    stack: list[tuple[str, str, bool, bool]] = []  # tag, path, noise, article
-    words: list[str] = []
-    at = 0
+    found: list[tuple[str, bool, list[tuple[str, tuple[int, ...]]]]] = []
+    # Tag, path, noise, article, and the numbers of the elements around that are noise by name.
+    stack: list[tuple[str, str, bool, bool, tuple[int, ...]]] = []
+    words: list[tuple[str, tuple[int, ...]]] = []
+    around: dict[str, tuple[int, ...]] = {}  # first article, main part and top heading: what they lie in
+    at = n_named = 0
 
     def flush() -> None:
-        text = " ".join(unescape("".join(words)).split())
-        words.clear()
-        if text:
+        if words:
             inside = next((e for e in reversed(stack) if e[0] not in _INLINE), ("", "", False, False))
-            blocks.append((inside[1], text, inside[3]))
+            found.append((inside[1], inside[3], words.copy()))
+            words.clear()
 
     for markup in _MARKUP.finditer(html):
         if markup.start() > at and not (stack and stack[-1][2]):
-            words.append(html[at : markup.start()])
+            words.append((html[at : markup.start()], stack[-1][4] if stack else ()))
         at = markup.end()
         closing, tag = markup[2], (markup[3] or "").lower()
         if not tag:
             continue
         if tag in _VOID:
-            words.append(" ")
+            words.append((" ", ()))
             if tag == "hr":
                 flush()
             continue
@@ -101,16 +108,37 @@ def page_blocks(html: str) -> list[tuple[str, str, bool]]:
                 if stack[i][0] in _SCOPES:
                     break
         names = [n for found in _NAMES.findall(markup[4]) for n in re.split(r"[^a-z0-9]+", "".join(found).lower()) if n]
-        path, noise, article = stack[-1][1:] if stack else ("", False, False)
-        article = article or tag in ("article", "main") or "main" in names
-        noise = noise or tag in _NOISE_TAGS or not _NOISE_NAMES.isdisjoint(names) and tag not in ("html", "body")
-        noise = noise or not article and (tag == "header" or not _SITE_HEAD.isdisjoint(names))
+        path, noise, article, named = stack[-1][1:] if stack else ("", False, False, ())
+        main = tag == "main" or "main" in names and _ROLE_MAIN.search(markup[4]) is not None
+        kind = "main" if main else tag
+        # Articles beside the main part are teasers of others.
+        if not noise and (main or tag == "h1" or tag == "article" and (article or "main" not in around)):
+            around.setdefault(kind, named)
+        article = article or main or tag == "article" or "main" in names
+        noise = noise or tag in _NOISE_TAGS or not article and tag == "header"
+        by_name = not _NOISE_NAMES.isdisjoint(names) or not article and not _SITE_HEAD.isdisjoint(names)
+        if by_name and not main and tag not in _NEVER_BY_NAME and not any(e[0] in _HEADINGS for e in stack):
+            n_named += 1
+            named = (*named, n_named)
         if tag not in _INLINE:
             path = f"{path}/{tag}{''.join('.' + n for n in names)}"
-        stack.append((tag, path, noise, article))
+        stack.append((tag, path, noise, article, named))
     if not (stack and stack[-1][2]):
-        words.append(html[at:])
+        words.append((html[at:], stack[-1][4] if stack else ()))
     flush()
+
+    if "article" in around or "main" in around:
+        around.pop("h1", None)  # may be the site's name
+    spared = {n for named in around.values() for n in named}
+    if not around and n_named:
+        sizes = [(len(part.strip()), named) for _, _, parts in found for part, named in parts]
+        if sum(n for n, named in sizes if not named) < LEAST_LEFT * sum(n for n, _ in sizes):
+            spared = set(range(1, n_named + 1))
+    blocks = []
+    for path, article, parts in found:
+        text = " ".join(unescape("".join(part for part, named in parts if spared.issuperset(named))).split())
+        if text:
+            blocks.append((path, text, article))
     return blocks
 
 

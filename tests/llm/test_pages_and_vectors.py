@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from paddock.llm.neighbours import nearest_neighbours
-from paddock.llm.page_text import main_text
+from paddock.llm.page_text import main_text, page_blocks
 
 ARTICLE = (
     "<html><head><title>T</title><script>var a='</p>';</script></head><body><nav><a>Menu</a></nav>"
@@ -21,6 +22,22 @@ def test_main_text_of_articles_and_odd_pages(spark):
     assert text == {0: "Head line\nOne bold word & more\nTwo", 1: text[0], 2: "plain text", 3: "", 4: "<p"}
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<article class='post tag-search'>{}</article>",
+        "<main class='has-sidebar'>{}</main><div class=related><article>Another story</article></div>",
+        "<div class='layout no-comments'><div class=menu>Home</div><article>{}</article></div>",
+        "<div class='layout no-comments'><h1>Title</h1>{}<div class=comments>First!</div></div>",
+        "<div class='layout no-comments'>{}</div>",
+    ],
+)
+def test_names_do_not_remove_the_article(html):
+    body = "<h2 id='related-work'>Related work</h2><p>Text</p><h2><span id='search'>Search</span></h2>"
+    texts = [text for _, text, _ in page_blocks(html.format(body))]
+    assert [t for t in texts if t != "Title"] == ["Related work", "Text", "Search"]
+
+
 def test_text_that_a_site_repeats_is_removed(spark):
     pages = [
         (f"http://s.example/{i}", f"<body><div class=top>Our great site</div><div class=story><p>Story number {i}</p></div></body>")
