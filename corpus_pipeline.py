@@ -5,13 +5,13 @@ was given; the last returns token ids in place of the text.  :func:`run` writes
 result to the session's shared folder and hands the written table to the next, so a lost
 executor costs at most the stage at hand.
 
-Null texts count as empty and are rejected by the first stage.  Documents without an id pass
-all stages but are never dropped as copies.  Empty tables give empty results.
+Null texts count as empty and are rejected by the first stage.  Documents without an id are kept
+only if no copy has one, and then once.  Empty tables give empty results.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.bpe import encode_texts
@@ -33,9 +33,24 @@ def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, the one with the smallest id, of every group of near-duplicates."""
-    copies = near_duplicate_groups(docs).filter("doc_id != component").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document, the one with the smallest id, of every group of near-duplicates.
+
+    Rows are told apart by id and text, since ids can be missing or repeat.
+    """
+    digest = F.md5(F.coalesce("text", F.lit("")).cast("binary"))
+    rows = docs.select(
+        F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", digest.alias("digest")).alias("key"),
+        F.struct(*docs.columns).alias("row"),
+    )
+    groups = near_duplicate_groups(rows.select("key", "row.text"), id="key")
+    copies = groups.filter("key != component").select("key").distinct()
+    same = Window.partitionBy("key").orderBy("key")
+    return (
+        rows.join(copies, "key", "left_anti")
+        .withColumn("number", F.row_number().over(same))
+        .filter("number = 1")
+        .select("row.*")
+    )
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_one_of_each
 from paddock.llm.bpe import encode_texts
 from paddock.llm.components import connected_components
 from paddock.llm.decontaminate import _WINDOWS, LITERAL, WINDOW, _windows, leaked_documents, shared_windows, without_leaks
@@ -93,6 +94,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert [found[i].component for i in range(len(rows))] == group
 
 
+def test_one_of_each_is_kept_whatever_the_ids(spark):
+    a, b, c = ("one two three four five", "red green blue black white", "north south east west up")
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (3, c), (3, "another text with the same id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = keep_one_of_each(spark, docs, "").collect()
+    assert sorted(map(str, kept)) == sorted(str(r) for r in docs.distinct().collect() if (r.doc_id, r.text) not in [(2, a), (None, a)])
+
+
 def test_crowded_fingerprints_lose_no_link(spark):
     pick, prints = random.Random(1), set()
     for _ in range(1500):
