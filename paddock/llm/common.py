@@ -46,3 +46,21 @@ def text_steps(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.Reco
                 start, size = i, 0
             size += n
         yield batch.slice(start)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Cut batches sorted by ``key`` into tables that break no group; the last group waits for the next batch."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(key)
+        last = keys[-1]
+        same = pc.is_null(keys) if not last.is_valid else pc.equal(keys, last)
+        start = pc.index(same, True).as_py()
+        if start or held and held[-1].column(key)[-1] != last:
+            yield pa.Table.from_batches([*held, batch.slice(0, start)])
+            held = []
+        held.append(batch.slice(start))
+    if held:
+        yield pa.Table.from_batches(held)

@@ -21,6 +21,7 @@ from paddock.llm.neighbours import nearest_neighbours
 from paddock.llm.page_text import main_text
 from paddock.llm.quality import STATISTICS, learn_rules, with_statistics
 from paddock.llm.repeats import remove_repeats
+from paddock.llm.shingle_join import shared_shingle_groups
 from paddock.llm.simhash import near_duplicate_groups
 from paddock.llm.token_store import read_tokens, with_checksum, write_tokens
 from paddock.session import run_folder
@@ -58,6 +59,13 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of every document over links of 0.85 or more Jaccard similarity between sets of 4-word shingles."""
+    return shared_shingle_groups(table(spark, folder, "documents"), words_per_shingle=4, percent=85).withColumnRenamed(
+        "component", "component_id"
+    )
+
+
 def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document once all byte strings of length 200 that occur twice are cut out."""
     return remove_repeats(table(spark, folder, "documents").select("doc_id", "text"), length=200).select(
