@@ -5,7 +5,8 @@ texts that meet in one of those inverted lists can be alike.  Three steps follow
 
 1. Every text's rarest shingles enter inverted lists.  Texts of one list whose sizes and 512-bit
    parity maps allow the similarity are tied together.  Ties only bound the search; a chain of
-   them stands for all pairs, so their number does not grow with the square of a list.
+   them stands for all pairs, so their number does not grow with the square of a list.  Large sets
+   are split by hash into classes that a map can hold: if two sets are alike, so is one class of theirs.
 2. Tied texts form groups.  Each group, cut into blocks if it is large, is searched in one task
    by T-occurrence search: a set merges its short inverted lists and counts who appears, and only
    for those who still can reach the required overlap does it probe the long lists (DivideSkip).
@@ -33,6 +34,8 @@ from paddock.sources.store import save_run_table
 #: Counters that tell frequent shingles from rare ones; a fixed size for any corpus.
 COUNTERS = 1 << 16
 MAP_BITS = 512
+#: Shingles that a class of a large set may hold, as a power of two.
+CLASS = 9
 #: Texts of one inverted list that a task compares at once; longer lists are cut into blocks.
 LIST_BLOCK = 2048
 #: Shingles of one group that a task holds per block; larger groups are cut into blocks.
@@ -78,6 +81,26 @@ def rarest(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray
     return np.partition(keys, n - 1)[:n] if n < len(keys) else keys
 
 
+def classes(shingles: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Classes ``(number of classes, shingles)`` of a set, of which any two sets alike to ``percent`` have a pair as alike.
+
+    Their number follows from the size.  Sets that may be alike to smaller ones with fewer classes
+    are cut in that way too.
+    """
+    sizes = {len(shingles), int(least_overlap(len(shingles), percent))}
+    for count in {1 << max(0, size.bit_length() - CLASS) for size in sizes}:
+        own = shingles >> np.uint64(26) & np.uint64(count - 1)
+        order = np.argsort(own, kind="stable")
+        for part in np.split(shingles[order], np.flatnonzero(np.diff(own[order])) + 1):
+            yield count, part
+
+
+def parity_map(shingles: np.ndarray) -> bytes:
+    """Per bit whether an odd number of shingles falls on it."""
+    bits = np.bincount((shingles >> np.uint64(16) & np.uint64(MAP_BITS - 1)).astype(np.int64), minlength=MAP_BITS)
+    return np.packbits(bits & 1 > 0).tobytes()
+
+
 def unite(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
     """Give linked rows the smallest label among them; labels point to rows."""
     while True:
@@ -177,11 +200,8 @@ def _counted(texts: DataFrame, words_per_shingle: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
         for batch in text_steps(batches, "text"):
-            for text in batch.column("text").to_pylist():
-                hashes = shingle_set(text, words_per_shingle) & np.uint64(COUNTERS - 1)
-                counts += np.bincount(hashes.astype(np.int64), minlength=COUNTERS) if len(hashes) > 4096 else 0
-                if len(hashes) <= 4096:
-                    np.add.at(counts, hashes, 1)
+            found = np.concatenate([shingle_set(text, words_per_shingle) for text in batch.column("text").to_pylist()])
+            counts += np.bincount((found & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
         yield pa.RecordBatch.from_arrays([pa.array([counts.tolist()], pa.list_(pa.int64()))], names=["counts"])
 
     rows = texts.select("text").mapInArrow(count, "counts array<long>").select(F.posexplode("counts").alias("slot", "n"))
@@ -211,29 +231,32 @@ def shared_shingle_groups(
     content = F.coalesce(col(text).cast("binary"), F.lit(b""))
     rows = docs.select(col(id).alias("id"), F.unhex(F.md5(content)).alias("content"), content.alias("text"))
     counts = spark.sparkContext.broadcast(_counted(rows, words_per_shingle))
-    outlined = "content binary, node binary, size long, map binary, keys array<long>"
+    outlined = "content binary, node binary, size long, classes array<struct<size:long,map:binary,keys:array<long>>>"
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_steps(batches, "text"):
-            nodes, sizes, maps, keys = [], [], [], []
+            nodes, sizes, parts, offsets = [], [], [], [0]
             for text in batch.column("text").to_pylist():
                 found = shingle_set(text, words_per_shingle)
                 nodes.append(xxhash.xxh3_128_digest(found.tobytes()))
                 sizes.append(len(found))
-                bits = np.bincount((found >> np.uint64(16) & np.uint64(MAP_BITS - 1)).astype(np.int64), minlength=MAP_BITS)
-                maps.append(np.packbits(bits & 1 > 0).tobytes())
-                keys.append(rarest(found, counts.value, percent).view(np.int64) if len(found) else found.view(np.int64))
-            found = [pa.array(nodes), pa.array(sizes), pa.array(maps), pa.array(keys, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("content"), *found], names=schema.names)
+                for count, part in classes(found, percent) if len(found) else ():
+                    keys = rarest(part, counts.value, percent) ^ np.uint64(count)
+                    parts.append((len(part), parity_map(part), keys.view(np.int64)))
+                offsets.append(len(parts))
+            columns = [pa.array(c, t) for c, t in zip(list(zip(*parts)) or [()] * 3, (pa.int64(), pa.binary(), pa.list_(pa.int64())))]
+            held = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(columns, ["size", "map", "keys"]))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(nodes), pa.array(sizes), held], names=schema.names)
 
     schema = T.StructType([rows.schema["id"], *T._parse_datatype_string(outlined).fields])
     outlines = save_run_table(spark, rows.mapInArrow(outline, schema), "shingles")
-    distinct = outlines.filter("size > 0").groupBy("node").agg(F.min(F.struct("content", "size", "map", "keys")).alias("one"))
+    distinct = outlines.filter("size > 0").groupBy("node").agg(F.min(F.struct("content", "size", "classes")).alias("one"))
     distinct = save_run_table(spark, distinct.select("node", "one.*"), "shingles")
 
-    entries = distinct.select("node", F.explode("keys").alias("key"))
+    parts = distinct.select("node", F.posexplode("classes").alias("part", "class"))
+    entries = parts.select("node", "part", F.explode("class.keys").alias("key"))
     shared = save_run_table(spark, entries.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"), "shingles")
-    lists = entries.join(shared, "key").join(distinct.select("node", "size", "map"), "node")
+    lists = entries.join(shared, "key").join(parts.select("node", "part", "class.size", "class.map"), ["node", "part"])
 
     def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "cell"):

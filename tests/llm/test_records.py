@@ -15,7 +15,7 @@ import pytest
 from paddock.llm import conversations
 from paddock.llm.conversations import conversation_digests, plan_repairs, repaired_turns
 from paddock.llm.manifest import folded_root, merkle_manifest, proof_digest, record_digest
-from paddock.llm.shingle_join import alike_sets, may_be_alike, shared_shingle_groups
+from paddock.llm.shingle_join import alike_sets, classes, may_be_alike, shared_shingle_groups
 from paddock.sources.store import save_run_table
 
 FOLLOWS = {"": "u", "s": "u", "u": "a", "a": "u"}
@@ -206,3 +206,12 @@ def test_parity_maps_rule_out_no_link():
     sizes = np.array([20, 21, 20])
     assert may_be_alike(np.zeros(3, int), sizes, maps, 85).tolist() == [0, 0, 2]
     assert may_be_alike(np.arange(3), sizes, maps, 85).tolist() == [0, 1, 2]
+
+
+def test_alike_sets_have_an_alike_class():
+    pick = np.random.default_rng(6)
+    for size in (505, 600, 1030, 3000):
+        a = np.unique(pick.integers(0, 1 << 63, size, np.uint64))
+        b = np.unique(np.r_[a[: int(0.86 * size)], pick.integers(0, 1 << 63, 2, np.uint64)])
+        alike = [len(np.intersect1d(x, y)) / len(np.union1d(x, y)) for n, x in classes(a, 85) for m, y in classes(b, 85) if n == m]
+        assert max(alike) >= 0.85 and {len(x) < 700 for _, x in classes(a, 85)} == {True}
