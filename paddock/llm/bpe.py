@@ -268,12 +268,15 @@ def _decoder(spec: str) -> Decoder:
     return Decoder(json.loads(spec))
 
 
-def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", decode: bool = False) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, tokenizer: str, text: str = "text", decode: bool = False, pack: Callable[[bytes], bytes] | None = None
+) -> DataFrame:
     """``row`` (a struct of all columns but ``text``), ``ids`` and, if asked for, ``decoded`` per row.
 
     ``ids`` is binary: little-endian unsigned 32-bit token ids.  ``decoded`` is what decoding
     those ids gives.  ``tokenizer`` is a tokenizer file readable by the driver; its content
-    travels with the tasks, whose size is that of the vocabulary.
+    travels with the tasks, whose size is that of the vocabulary.  ``pack`` turns each text's ids
+    into another form in the same step, so that no second set of workers is needed for it.
 
     * Null and empty texts have no ids and decode to an empty text.
     * Special tokens written out in a text become their own ids, as in the tokenizers library.
@@ -285,7 +288,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", decode: bo
         to_ids, to_text = _encoder(spec.value), _decoder(spec.value) if decode else None
         for batch in text_steps(batches, "text"):
             ids = [to_ids(t or "") for t in batch.column("text").to_pylist()]
-            columns = [batch.column("row"), pa.array(ids, pa.binary())]
+            columns = [batch.column("row"), pa.array(map(pack, ids) if pack else ids, pa.binary())]
             if to_text:
                 columns.append(pa.array(map(to_text, ids), pa.binary()).cast(pa.string()))
             yield pa.RecordBatch.from_arrays(columns, names=["row", "ids", "decoded"][: len(columns)])

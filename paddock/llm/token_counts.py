@@ -16,6 +16,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.sources.store import save_run_table
+
 #: Bytes that a task reads at a time.
 BLOCK_BYTES = 16 << 20
 _SUMMARY = "path string, block long, first long, length long, ends long, head long, tail long, inner array<struct<start:long,size:long>>"
@@ -37,24 +39,14 @@ def _scan(end_id: int, kind: str, block_bytes: int):
                     ids = np.frombuffer(file.read(block_bytes), kind)
                 first = block * block_bytes // np.dtype(kind).itemsize
                 ends = np.flatnonzero(ids == end_id)
-                starts, sizes = (ends[:-1] + 1 + first).tolist(), (np.diff(ends) - 1).tolist()
-                row = {
-                    "path": path,
-                    "block": block,
-                    "first": first,
-                    "length": len(ids),
-                    "ends": len(ends),
-                    "head": int(ends[0]) if len(ends) else len(ids),
-                    "tail": len(ids) - 1 - int(ends[-1]) if len(ends) else len(ids),
-                    "inner": [{"start": a, "size": n} for a, n in zip(starts, sizes)],
-                }
-                yield pa.RecordBatch.from_pylist([row], schema=shape)
+                head = int(ends[0]) if len(ends) else len(ids)
+                tail = len(ids) - 1 - int(ends[-1]) if len(ends) else len(ids)
+                documents = pa.StructArray.from_arrays([pa.array(ends[:-1] + 1 + first), pa.array(np.diff(ends) - 1)], ["start", "size"])
+                inner = pa.ListArray.from_arrays(pa.array([0, len(documents)], pa.int32()), documents)
+                numbers = [pa.array([n], pa.int64()) for n in (block, first, len(ids), len(ends), head, tail)]
+                yield pa.RecordBatch.from_arrays([pa.array([path], pa.string()), *numbers, inner], names=names)
 
-    shape = pa.schema(
-        [("path", pa.string())]
-        + [(name, pa.int64()) for name in ("block", "first", "length", "ends", "head", "tail")]
-        + [("inner", pa.list_(pa.struct([("start", pa.int64()), ("size", pa.int64())])))]
-    )
+    names = ["path", "block", "first", "length", "ends", "head", "tail", "inner"]
     return scan
 
 
@@ -83,8 +75,10 @@ def document_token_counts(files: DataFrame, end_id: int, id_bytes: int = 2, bloc
         .select("path", F.explode(F.sequence(F.lit(0), F.floor((F.col("length") - 1) / block_bytes))).alias("block"))
         .repartition("path", "block")
     )
-    summary = blocks.mapInArrow(_scan(end_id, f"<u{id_bytes}", block_bytes), _SUMMARY)
-    # One short row per block: the scan over a file's blocks is small next to the file.
+    found = blocks.mapInArrow(_scan(end_id, f"<u{id_bytes}", block_bytes), _SUMMARY)
+    found = save_run_table(files.sparkSession, found, "token-counts")
+    # One short row per block, without its documents: the scan over a file's blocks is small next to the file.
+    summary = found.drop("inner")
     order = Window.partitionBy("path").orderBy("block")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     scanned = (
@@ -103,6 +97,7 @@ def document_token_counts(files: DataFrame, end_id: int, id_bytes: int = 2, bloc
         F.col("inner"),
         F.when(F.col("last") & (left_over > 0), F.array(unfinished)).otherwise(none),
     )
-    return scanned.select("path", "earlier", F.posexplode(documents)).select(
+    whole = scanned.join(found.select("path", "block", "inner"), ["path", "block"])
+    return whole.select("path", "earlier", F.posexplode(documents)).select(
         "path", (F.col("earlier") + F.col("pos")).alias("number"), "col.start", F.col("col.size").alias("n_tokens")
     )
