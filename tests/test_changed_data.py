@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.ml.functions import array_to_vector
@@ -18,14 +19,16 @@ from paddock.sources.merge import merge_archive
 
 def test_new_rows_reach_the_merge_in_the_same_session(spark, tiny_dir, tmp_path):
     archive = tmp_path / "archive"
-    shutil.copytree(tiny_dir, archive)
+    archive.mkdir()
+    for file in Path(tiny_dir).glob("*.parquet"):
+        shutil.copyfile(file, archive / file.name)  # contents only: the source may be read-only
     before = merge_race_sources(spark, str(archive)).count()
     results = spark.read.parquet(f"{tiny_dir}/race_results.parquet")
     later = results.withColumn("result_id", F.col("result_id") + 10_000_000)
     later.write.parquet(str(tmp_path / "later"))
     results.union(spark.read.parquet(str(tmp_path / "later"))).coalesce(1).write.parquet(str(tmp_path / "all"))
     (part,) = (tmp_path / "all").glob("part-*.parquet")
-    shutil.copy(part, archive / "race_results.parquet")
+    shutil.copyfile(part, archive / "race_results.parquet")
     assert merge_race_sources(spark, str(archive)).count() == 2 * before
 
 
