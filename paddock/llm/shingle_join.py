@@ -40,6 +40,8 @@ CLASS = 9
 LIST_BLOCK = 2048
 #: Shingles of one group that a task holds per block; larger groups are cut into blocks.
 GROUP_BLOCK = 1 << 20
+#: Texts to search that are few enough to be sent to all tasks (some 50 MB); more are joined by shuffle.
+SENT_TO_ALL = 1_000_000
 
 _SEED = 42
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -231,14 +233,14 @@ def shared_shingle_groups(
     content = F.coalesce(col(text).cast("binary"), F.lit(b""))
     rows = docs.select(col(id).alias("id"), F.unhex(F.md5(content)).alias("content"), content.alias("text"))
     counts = spark.sparkContext.broadcast(_counted(rows, words_per_shingle))
-    outlined = "content binary, node binary, size long, classes array<struct<size:long,map:binary,keys:array<long>>>"
+    outlined = "content binary, shape binary, size long, classes array<struct<size:long,map:binary,keys:array<long>>>"
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_steps(batches, "text"):
-            nodes, sizes, parts, offsets = [], [], [], [0]
+            shapes, sizes, parts, offsets = [], [], [], [0]
             for text in batch.column("text").to_pylist():
                 found = shingle_set(text, words_per_shingle)
-                nodes.append(xxhash.xxh3_128_digest(found.tobytes()))
+                shapes.append(xxhash.xxh3_128_digest(found.tobytes()))
                 sizes.append(len(found))
                 for count, part in classes(found, percent) if len(found) else ():
                     keys = rarest(part, counts.value, percent) ^ np.uint64(count)
@@ -246,12 +248,13 @@ def shared_shingle_groups(
                 offsets.append(len(parts))
             columns = [pa.array(c, t) for c, t in zip(list(zip(*parts)) or [()] * 3, (pa.int64(), pa.binary(), pa.list_(pa.int64())))]
             held = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(columns, ["size", "map", "keys"]))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(nodes), pa.array(sizes), held], names=schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(shapes), pa.array(sizes), held], names=schema.names)
 
     schema = T.StructType([rows.schema["id"], *T._parse_datatype_string(outlined).fields])
     outlines = save_run_table(spark, rows.mapInArrow(outline, schema), "shingles")
-    distinct = outlines.filter("size > 0").groupBy("node").agg(F.min(F.struct("content", "size", "classes")).alias("one"))
-    distinct = save_run_table(spark, distinct.select("node", "one.*"), "shingles")
+    distinct = outlines.filter("size > 0").groupBy("shape").agg(F.min(F.struct("content", "size", "classes")).alias("one"))
+    # Numbers are short to shuffle; writing them keeps them the same for all that follows.
+    distinct = save_run_table(spark, distinct.select(F.monotonically_increasing_id().alias("node"), "shape", "one.*"), "shingles")
 
     parts = distinct.select("node", F.posexplode("classes").alias("part", "class"))
     entries = parts.select("node", "part", F.explode("class.keys").alias("key"))
@@ -265,7 +268,7 @@ def shared_shingle_groups(
             yield _links(table, may_be_alike(cells, sizes, maps, percent))
 
     listed = _in_blocks(lists, "key", F.ceil(F.col("n") / LIST_BLOCK)).select("cell", "node", "size", "map")
-    ties = connected_components(listed.mapInArrow(tie, "a binary, b binary").distinct())
+    ties = connected_components(listed.mapInArrow(tie, "a long, b long").distinct())
     tied = ties.select("node", F.col("component").alias("tied")).union(ties.select("component", "component").distinct())
     tied = save_run_table(spark, tied.join(distinct.select("node", "content", "size"), "node"), "shingles")
     weights = tied.groupBy("tied").agg(F.ceil(F.sum("size") / GROUP_BLOCK).alias("weight"))
@@ -284,15 +287,20 @@ def shared_shingle_groups(
                 label[part] = part[0] + alike_sets(sets, percent)
             yield _links(table, label)
 
-    texts = rows.select("content", "text").join(tied.join(weights, "tied").drop("size"), "content")
-    sets = texts.select("node", "tied", "weight", "text").mapInArrow(unpack, "node binary, tied binary, weight long, set binary")
+    wanted = save_run_table(spark, tied.join(weights, "tied").drop("size"), "shingles")
+    if wanted.count() <= SENT_TO_ALL:
+        wanted = F.broadcast(wanted)
+    texts = rows.select("content", "text").join(wanted, "content")
+    sets = texts.select("node", "tied", "weight", "text").mapInArrow(unpack, "node long, tied long, weight long, set binary")
     dealt = _in_blocks(sets.dropDuplicates(["node"]), "tied", F.col("weight")).select("cell", "node", "set")
-    links = connected_components(dealt.mapInArrow(search, "a binary, b binary").distinct())
+    links = connected_components(dealt.mapInArrow(search, "a long, b long").distinct())
 
-    placed = outlines.select("id", "node", "size").join(links, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    # Written before the join, so that a component with very many rows can be dealt to several tasks.
+    # Written before the joins, so that a set or component with very many rows can be dealt to several tasks.
+    groups = distinct.select("shape", "node").join(links, "node", "left")
+    groups = save_run_table(spark, groups.select("shape", F.coalesce("component", "node").alias("component")), "shingles")
+    placed = outlines.select("id", "shape", "size").join(groups, "shape", "left")
     least = save_run_table(spark, placed.groupBy("component").agg(F.min("id").alias("least")), "shingles")
-    return placed.join(least, "component").select(
+    return placed.join(least, "component", "left").select(
         F.col("id").alias(id),
         F.col("size").alias("n_shingles"),
         F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("id")).alias("component"),
