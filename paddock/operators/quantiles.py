@@ -1,12 +1,11 @@
 """Exact and approximate quantiles that scale with the data.
 
 Spark's exact quantile (``approxQuantile`` with error 0, or ``percentile``) keeps
-every value of a column in one place.  :func:`exact_lower_quantiles` instead narrows
-the search: a bounded-memory sketch gives a value window that must contain the
-wanted rank, one aggregate counts the rows below and inside the window, and only the
-distinct values of that small window are brought back.  A window that is still
-large is narrowed again.  Each step is an ordinary distributed Spark job and no
-step ever holds more than ``collect_limit`` distinct values.
+every value of a column in one place.  Here the values are first reduced to distinct
+values with their counts, sorted over range partitions and written once.  The
+partitions' totals tell which partition holds a wanted rank, and a running sum inside
+that partition finds the value.  No task holds more than its own range of distinct
+values, and only totals and the found values reach the driver.
 
 The lower quantile at ``p`` over ``n`` values is the ``ceil(p * n)``-th smallest, an
 observed value, never an interpolation: the lower median of 1, 2, 3, 10 is 2.
@@ -15,183 +14,104 @@ observed value, never an interpolation: the lower median of 1, 2, 3, 10 is 2.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.sources.store import save_run_table
+
 
 def lower_rank(p: float, n: int) -> int:
     """The 1-based rank ``ceil(p * n)`` (at least 1) computed without rounding error."""
     return max(1, math.ceil(Fraction(str(p)) * n))
 
 
-def _ranks_from_counts(values: DataFrame, ks: list[int]) -> list[float]:
-    """Pick ranks by walking the sorted distinct values and their counts (a bounded collect)."""
-    pairs = values.groupBy("v").agg(F.count(F.lit(1)).alias("c")).orderBy("v").collect()
-    out: list[float] = []
-    for k in ks:
-        seen = 0
-        for row in pairs:
-            seen += row["c"]
-            if seen >= k:
-                out.append(row["v"])
-                break
-        else:
-            raise ValueError(f"rank {k} exceeds the number of values {seen}")
-    return out
+class RankedValues:
+    """Distinct values of several columns with their counts, ready to look ranks up in.
 
+    ``counters`` names what is counted: every counter is the number of a value's rows for which
+    its condition holds, so quantiles over many subsets of the rows share one pass over them.
+    """
 
-def _select_ranks(
-    values: DataFrame, ks: list[int], n: int, sketch_error: float, collect_limit: int, depth: int = 0
-) -> list[float]:
-    """The ``k``-th smallest of ``values.v`` for each ``k`` (1-based), ``n`` values in all."""
-    if n <= collect_limit or depth > 8:
-        return _ranks_from_counts(values, ks)
-    margin = 2 * sketch_error
-    probes: list[float] = []
-    for k in ks:
-        centre = k / n
-        probes += [max(0.0, centre - margin), min(1.0, centre + margin)]
-    bounds = values.approxQuantile("v", probes, sketch_error)
-    v = F.col("v")
-    aggs = []
-    for j in range(len(ks)):
-        lo, hi = bounds[2 * j], bounds[2 * j + 1]
-        inside = (v >= F.lit(lo)) & (v <= F.lit(hi))
-        aggs += [
-            F.count_if(v < F.lit(lo)).alias(f"b{j}"),
-            F.count_if(v <= F.lit(hi)).alias(f"u{j}"),
-            F.approx_count_distinct(F.when(inside, v)).alias(f"d{j}"),
-        ]
-    stats = values.agg(*aggs).first()
-    out: list[float] = []
-    for j, k in enumerate(ks):
-        lo, hi = bounds[2 * j], bounds[2 * j + 1]
-        below, upto, distinct = stats[f"b{j}"], stats[f"u{j}"], stats[f"d{j}"]
-        if not below < k <= upto:
-            # The sketch missed the rank (it should not): search again with wider margins.
-            out += _select_ranks(values, [k], n, sketch_error * 4, collect_limit, depth + 1)
-            continue
-        if lo == hi:
-            out.append(lo)
-            continue
-        window = values.where((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
-        if distinct <= collect_limit // 2:
-            out += _ranks_from_counts(window, [k - below])
-        else:
-            out += _select_ranks(window, [k - below], upto - below, sketch_error, collect_limit, depth + 1)
-    return out
+    def __init__(self, df: DataFrame, cols: list[str], counters: dict[str, Column], partitions: int | None = None):
+        pairs = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("v")) for c in cols])
+        flags = df.select(*[condition.alias(f"is_{name}") for name, condition in counters.items()], F.inline(pairs))
+        counted = flags.groupBy("name", "v").agg(*[F.count_if(f"is_{name}").alias(name) for name in counters])
+        order = ("name", "v")
+        ranged = counted.repartitionByRange(partitions, *order) if partitions else counted.repartitionByRange(*order)
+        self._counters = list(counters)
+        self._values = save_run_table(df.sparkSession, ranged.withColumn("part", F.spark_partition_id()), "ranked_values")
+        sums = [F.sum(F.when(F.col("v").isNotNull(), F.col(c))).alias(c) for c in counters]
+        missing = [F.sum(F.when(F.col("v").isNull(), F.col(c))).alias(f"no_{c}") for c in counters]
+        # One row per column and partition it reaches into.
+        self._totals = sorted(self._values.groupBy("name", "part").agg(*sums, *missing).collect())
+
+    def observed(self, col: str, counter: str) -> int:
+        return sum(t[counter] or 0 for t in self._totals if t["name"] == col)
+
+    def missing(self, col: str, counter: str) -> int:
+        return sum(t[f"no_{counter}"] or 0 for t in self._totals if t["name"] == col)
+
+    def at_ranks(self, wanted: Iterable[tuple[str, str, int]]) -> dict[tuple[str, str, int], float]:
+        """The value at each ``(column, counter, rank)``; ranks count from 1 in ascending order."""
+        places = []
+        for col, counter, rank in set(wanted):
+            left = rank
+            for total in self._totals:
+                if total["name"] == col:
+                    if left <= (total[counter] or 0):
+                        places.append((col, counter, rank, total["part"], left))
+                        break
+                    left -= total[counter] or 0
+            else:
+                raise ValueError(f"rank {rank} exceeds the number of values of {col!r}")
+        if not places:
+            return {}
+        here = [(F.col("name") == col) & (F.col("part") == part) for col, _, _, part, _ in places]
+        needed = here[0]
+        for condition in here[1:]:
+            needed = needed | condition
+        order = Window.partitionBy("name", "part").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        running = self._values.where(F.col("v").isNotNull() & needed).select(
+            "name", "part", "v", *[F.sum(c).over(order).alias(c) for c in self._counters]
+        )
+        found = running.agg(
+            *[
+                F.min(F.when(condition & (F.col(counter) >= left), F.col("v"))).alias(f"v{i}")
+                for i, (condition, (_, counter, _, _, left)) in enumerate(zip(here, places))
+            ]
+        ).first()
+        return {place[:3]: found[f"v{i}"] for i, place in enumerate(places)}
+
+    def around(self, values: dict[tuple[str, str], float]) -> dict[tuple[str, str], tuple[int, int]]:
+        """Per ``(column, counter)``: how many values lie below the given one, and how many up to it."""
+        if not values:
+            return {}
+        sums = []
+        for i, ((col, counter), value) in enumerate(values.items()):
+            own = F.when(F.col("name") == col, F.col(counter))
+            sums += [F.sum(F.when(F.col("v") < value, own)).alias(f"b{i}"), F.sum(F.when(F.col("v") <= value, own)).alias(f"u{i}")]
+        found = self._values.agg(*sums).first()
+        return {key: (found[f"b{i}"] or 0, found[f"u{i}"] or 0) for i, key in enumerate(values)}
 
 
 def exact_lower_quantiles(
-    df: DataFrame,
-    cols: list[str],
-    probs: list[float],
-    *,
-    sketch_error: float = 1e-4,
-    collect_limit: int = 100_000,
+    df: DataFrame, cols: list[str], probs: list[float], partitions: int | None = None
 ) -> dict[str, tuple[int, list[float | None]]]:
     """Per column ``(n, [ceil(p*n)-th smallest value for p in probs])`` over non-NULL values.
 
-    All columns share each pass: one count, one sketch, one aggregate counting the
-    rows below and inside each bracket, and one collect of the brackets' distinct
-    values.  A bracket that is still too wide is searched again on its own.
-    Values are ``None`` for a column with no observed value.
+    All columns and ranks share one pass over the rows.  ``partitions`` sets the number of value
+    ranges.  Values are ``None`` for a column with no observed value.
     """
-    counts = df.agg(*[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(cols)]).first()
-    ns = {c: counts[f"n{i}"] for i, c in enumerate(cols)}
-    ranks = {c: [lower_rank(p, ns[c]) for p in probs] for c in cols if ns[c] > 0}
-    out: dict[str, tuple[int, list[float | None]]] = {c: (0, [None] * len(probs)) for c in cols if ns[c] == 0}
-
-    def values(c: str) -> DataFrame:
-        return df.select(F.col(c).cast("double").alias("v")).where(F.col("v").isNotNull())
-
-    small = [c for c in ranks if ns[c] <= collect_limit]
-    large = [c for c in ranks if ns[c] > collect_limit]
-    if small:
-        # Few values: every small column's (value, count) pairs in one bounded collect.
-        parts = [
-            values(c).groupBy("v").agg(F.count(F.lit(1)).alias("c")).select(F.lit(i).alias("t"), "v", "c")
-            for i, c in enumerate(small)
-        ]
-        union = parts[0]
-        for part in parts[1:]:
-            union = union.unionByName(part)
-        grouped: dict[int, list] = {}
-        for row in union.collect():
-            grouped.setdefault(row["t"], []).append(row)
-        for i, c in enumerate(small):
-            pairs = sorted(grouped.get(i, []), key=lambda r: r["v"])
-            picked = []
-            for k in ranks[c]:
-                seen = 0
-                for row in pairs:
-                    seen += row["c"]
-                    if seen >= k:
-                        picked.append(row["v"])
-                        break
-            out[c] = (ns[c], picked)
-    if not large:
-        return {c: out[c] for c in cols}
-    margin = 2 * sketch_error
-    probes = [x for p in probs for x in (max(0.0, p - margin), min(1.0, p + margin + 1.0 / collect_limit))]
-    doubles = df.select(*[F.col(c).cast("double").alias(c) for c in large])
-    bounds = dict(zip(large, doubles.approxQuantile(large, probes, sketch_error)))
-    aggs = []
-    for i, c in enumerate(large):
-        v = F.col(c)
-        for j in range(len(probs)):
-            lo, hi = bounds[c][2 * j], bounds[c][2 * j + 1]
-            inside = (v >= F.lit(lo)) & (v <= F.lit(hi))
-            aggs += [
-                F.count_if(v < F.lit(lo)).alias(f"b{i}_{j}"),
-                F.count_if(v <= F.lit(hi)).alias(f"u{i}_{j}"),
-                F.approx_count_distinct(F.when(inside, v)).alias(f"d{i}_{j}"),
-            ]
-    stats = doubles.agg(*aggs).first()
-    pending: dict[tuple[str, int], int] = {}
-    windows = []
-    results: dict[str, list[float | None]] = {c: [None] * len(probs) for c in large}
-    for i, c in enumerate(large):
-        for j, k in enumerate(ranks[c]):
-            lo, hi = bounds[c][2 * j], bounds[c][2 * j + 1]
-            below, upto, distinct = stats[f"b{i}_{j}"], stats[f"u{i}_{j}"], stats[f"d{i}_{j}"]
-            if not below < k <= upto:
-                # The sketch missed the rank (it should not): search this one again, wider.
-                results[c][j] = _select_ranks(values(c), [k], ns[c], sketch_error * 4, collect_limit)[0]
-            elif lo == hi:
-                results[c][j] = lo
-            elif distinct <= collect_limit // 2:
-                tag = len(pending)
-                pending[(c, j)] = tag
-                windows.append(
-                    values(c).where((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
-                    .groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-                    .select(F.lit(tag).alias("t"), F.lit(k - below).alias("k"), "v", "c")
-                )
-            else:
-                window = values(c).where((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
-                results[c][j] = _select_ranks(window, [k - below], upto - below, sketch_error, collect_limit, 1)[0]
-    if windows:
-        union = windows[0]
-        for w in windows[1:]:
-            union = union.unionByName(w)
-        # Bounded: each window holds at most collect_limit / 2 distinct values.
-        found: dict[int, list] = {}
-        for row in union.collect():
-            found.setdefault(row["t"], []).append(row)
-        for (c, j), tag in pending.items():
-            rows = sorted(found[tag], key=lambda r: r["v"])
-            need, seen = rows[0]["k"], 0
-            for row in rows:
-                seen += row["c"]
-                if seen >= need:
-                    results[c][j] = row["v"]
-                    break
-    for c in large:
-        out[c] = (ns[c], results[c])
-    return {c: out[c] for c in cols}
+    columns = list(dict.fromkeys(cols))
+    values = RankedValues(df, columns, {"rows": F.lit(True)}, partitions)
+    sizes = {c: values.observed(c, "rows") for c in columns}
+    found = values.at_ranks((c, "rows", lower_rank(p, sizes[c])) for c in columns if sizes[c] for p in probs)
+    return {
+        c: (sizes[c], [found[c, "rows", lower_rank(p, sizes[c])] if sizes[c] else None for p in probs]) for c in columns
+    }
 
 
 def approx_quantiles(
@@ -200,7 +120,7 @@ def approx_quantiles(
     """Per column ``(n, values)`` from Spark's bounded-memory quantile sketch.
 
     Each value is an observed one whose rank is within ``relative_error * n`` of
-    ``p * n``.  With ``relative_error == 0`` the exact distributed search is used
+    ``p * n``.  With ``relative_error == 0`` the exact distributed lookup is used
     instead of Spark's single-place exact mode.
     """
     if relative_error <= 0:

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from paddock.operators.cleaning import CATEGORICAL_COLUMNS, ID_COLUMN, parsed_entries
 from paddock.operators.evaluation import classification_metrics, majority_baseline, roc_auc_exact
-from paddock.operators.features import EntryFeaturizer, no_null, with_fold, with_split
+from paddock.operators.features import EntryFeaturizer, EntryFeaturizerModel, no_null, with_fold, with_split
+from paddock.operators.fold_statistics import fit_without_each_fold
 from paddock.operators.models import (
     FOLDS,
     FOREST,
@@ -286,24 +287,38 @@ def _unfilled_training_split(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _fold_accuracies(rows: DataFrame, family: Family, folds: int = FOLDS) -> list[tuple]:
-    """Per fold, the featurizer fitted on the other folds, then every grid point scored on the fold.
+def _leak_free_folds(spark: SparkSession, source_dir: str) -> tuple[list[tuple], EntryFeaturizerModel]:
+    """Per fold its ``(training rows, validation rows, their numbers)``, and the featurizer of all training rows.
 
-    Returns ``(grid_order, *params, fold, train_rows, validation_rows, accuracy)``
-    tuples.  The featurizer is fitted once per fold and shared by the grid points.
+    Each fold's rows are encoded with statistics from outside the fold.  All families share them.
+    """
+
+    def build() -> tuple[list[tuple], EntryFeaturizerModel]:
+        rows = _unfilled_training_split(spark, source_dir).where(F.col("split") == "train")
+        *without, whole = fit_without_each_fold(EntryFeaturizer(), rows, FOLDS)
+        folds = []
+        for fold, featurizer in enumerate(without):
+            encoded = featurizer.transform(rows).select("label", "features", (F.col("fold") == fold).alias("held_out"))
+            encoded = save_run_table(spark, encoded, "leak_free_fold")
+            train, valid = encoded.where("NOT held_out"), encoded.where("held_out")
+            folds.append((train, valid, train.count(), valid.count()))
+        return folds, whole
+
+    return remembered(spark, source_dir, "leak_free_folds", build)
+
+
+def _fold_accuracies(folds: list[tuple], family: Family) -> list[tuple]:
+    """Every grid point fitted on each fold's training rows and scored on its validation rows.
+
+    Returns ``(grid_order, *params, fold, train_rows, validation_rows, accuracy)`` tuples.
     """
     estimator = family.estimator()
     maps = family.param_maps(estimator)
     evaluator = accuracy_evaluator()
     out = []
-    for fold in range(folds):
-        fit_rows = rows.where(F.col("fold") != fold)
-        held_out = rows.where(F.col("fold") == fold)
-        featurizer = EntryFeaturizer().fit(fit_rows)
-        train = featurizer.transform(fit_rows).select("label", "features").cache()
-        valid = featurizer.transform(held_out).select("label", "features").cache()
+    for fold, (train, valid, n_train, n_valid) in enumerate(folds):
+        train, valid = (rows.select("label", "features").cache() for rows in (train, valid))
         try:
-            n_train, n_valid = train.count(), valid.count()
 
             def accuracy(param_map: dict) -> float:
                 return float(evaluator.evaluate(estimator.fit(train, param_map).transform(valid)))
@@ -328,8 +343,9 @@ def _leak_free_search(spark: SparkSession, source_dir: str, family: Family) -> S
 
     def build() -> SearchResult:
         train = _unfilled_training_split(spark, source_dir).where(F.col("split") == "train")
+        encoded, featurizer = _leak_free_folds(spark, source_dir)
         start = time.perf_counter()
-        folds = _fold_accuracies(train, family)
+        folds = _fold_accuracies(encoded, family)
         means = [
             sum(r[-1] for r in folds if r[0] == order) / FOLDS for order in range(1, len(family.grid_values) + 1)
         ]
@@ -337,7 +353,7 @@ def _leak_free_search(spark: SparkSession, source_dir: str, family: Family) -> S
         classifier = family.estimator()
         for (param, _, _), value in zip(family.grid_params, family.grid_values[best]):
             classifier.set(classifier.getParam(param), value)
-        model = Pipeline(stages=[EntryFeaturizer(), classifier]).fit(train)
+        model = Pipeline(stages=[featurizer, classifier]).fit(train)
         return SearchResult(family, means, best, model, time.perf_counter() - start, {"folds": folds})
 
     return remembered(spark, source_dir, f"leak_free:{family.name}", build)

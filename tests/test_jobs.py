@@ -112,8 +112,8 @@ def test_random_split_is_whole_and_disjoint(spark, tiny_dir):
 def test_statistics_do_not_depend_on_partitioning(spark, tiny_dir):
     rows = entries.merged_entries(spark, tiny_dir)
     parsed = parsed_entries(rows)
-    one = exact_lower_quantiles(parsed.repartition(1), ["alt", "q1_millsec"], [0.25, 0.5, 0.75], collect_limit=100)
-    many = exact_lower_quantiles(parsed.repartition(8), ["alt", "q1_millsec"], [0.25, 0.5, 0.75], collect_limit=100)
+    one = exact_lower_quantiles(parsed.repartition(1), ["alt", "q1_millsec"], [0.25, 0.5, 0.75], partitions=5)
+    many = exact_lower_quantiles(parsed.repartition(8), ["alt", "q1_millsec"], [0.25, 0.5, 0.75], partitions=5)
     assert one == many
     split = features.feature_rows(spark, tiny_dir)
     a = {r["resultId"]: (r["split"], r["fold"]) for r in split.repartition(1).collect()}

@@ -21,15 +21,15 @@ def test_lower_median_is_never_interpolated(spark):
     assert n == 4 and median == 2.0
 
 
-@pytest.mark.parametrize("collect_limit", [50, 1000])
-def test_narrowing_search_matches_sort_with_hot_values(spark, collect_limit):
+@pytest.mark.parametrize("partitions", [None, 1, 23])
+def test_ranked_values_match_sort_with_hot_values(spark, partitions):
     rng = random.Random(7)
     # One value holds a third of the rows; the rest are spread out, with NULLs.
     values = [42.0] * 3000 + [rng.uniform(-1e4, 1e4) for _ in range(6000)] + [None] * 200
     rng.shuffle(values)
     df = spark.createDataFrame([(v,) for v in values], "x double").repartition(7)
     probs = [0.01, 0.25, 0.5, 0.75, 0.99]
-    n, got = exact_lower_quantiles(df, ["x", "x"], probs, sketch_error=0.01, collect_limit=collect_limit)["x"]
+    n, got = exact_lower_quantiles(df, ["x", "x"], probs, partitions)["x"]
     assert n == 9000
     assert got == [_brute(values, p) for p in probs]
 
