@@ -7,6 +7,7 @@ therefore leaves either a committed batch or an unreferenced folder, and a rerun
 either finds the batch committed and skips it, or writes it again to a fresh
 folder.  Nothing is ever deleted or overwritten.  A base batch restates all earlier
 ones (a compaction), so readers start from the latest base instead of the first batch.
+A batch can carry an index of its keys, so that an upsert is resolved without its wide rows.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("path", T.StringType(), False),
     T.StructField("committed_at", T.DoubleType(), False),
     T.StructField("base", T.BooleanType(), False),
+    T.StructField("keys_path", T.StringType(), True),
 ])
 
 
@@ -56,15 +58,20 @@ def is_committed(spark: SparkSession, root: str, batch_id: str) -> bool:
     return any(r["batch_id"] == batch_id for r in all_committed(spark, root))
 
 
-def commit_batch(df: DataFrame, root: str, batch_id: str, seq: int, base: bool = False) -> str:
+def commit_batch(df: DataFrame, root: str, batch_id: str, seq: int, base: bool = False, key: str | None = None) -> str:
     """Write ``df`` as batch ``batch_id`` (ordering number ``seq``) under ``root``; returns its folder.
 
-    A ``base`` batch restates everything before it, so readers start from it.
+    A ``base`` batch restates everything before it, so readers start from it.  With ``key`` the
+    distinct values of that column are written beside the batch, see :func:`batch_keys`.
     """
     spark = df.sparkSession
     path = f"{root.rstrip('/')}/data/{batch_id}/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    record = spark.createDataFrame([(batch_id, int(seq), path, time.time(), base)], _COMMIT_SCHEMA)
+    keys_path = f"{root.rstrip('/')}/keys/{batch_id}/{uuid.uuid4().hex}" if key else None
+    if key:
+        # Reads one column of the written batch, however its rows were made.
+        spark.read.schema(df.schema).parquet(path).select(key).distinct().write.mode("errorifexists").parquet(keys_path)
+    record = spark.createDataFrame([(batch_id, int(seq), path, time.time(), base, keys_path)], _COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").parquet(_commits_path(root))
     return path
 
@@ -72,3 +79,10 @@ def commit_batch(df: DataFrame, root: str, batch_id: str, seq: int, base: bool =
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> list[tuple[Row, DataFrame]]:
     """Each committed batch with its rows, in ``seq`` order."""
     return [(r, spark.read.schema(schema).parquet(r["path"])) for r in committed(spark, root)]
+
+
+def batch_keys(record: Row, rows: DataFrame, key: str) -> DataFrame:
+    """The distinct keys of a committed batch: its index, or the key column where it was written without one."""
+    if record["keys_path"]:
+        return rows.sparkSession.read.schema(rows.select(key).schema).parquet(record["keys_path"])
+    return rows.select(key).distinct()

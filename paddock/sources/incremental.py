@@ -10,10 +10,12 @@ batch twice, or again after a stop, leaves the table as it was.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.sources.batches import all_committed, commit_batch, read_batches
+from paddock.sources.batches import all_committed, batch_keys, commit_batch, read_batches
 from paddock.sources.merge import merge_entries
 from paddock.sources.schemas import ENTRIES
 
@@ -26,7 +28,7 @@ def apply_entries_batch(spark: SparkSession, table_root: str, batch_id: str, ent
     if any(r["batch_id"] == batch_id for r in batches):
         return False
     seq = max((r["seq"] for r in batches), default=-1) + 1
-    commit_batch(entries.select(*ENTRIES.fieldNames()), table_root, batch_id, seq)
+    commit_batch(entries.select(*ENTRIES.fieldNames()), table_root, batch_id, seq, key=RACE_KEY)
     return True
 
 
@@ -39,7 +41,7 @@ def compact_entries(spark: SparkSession, table_root: str) -> str:
     batches = all_committed(spark, table_root)
     seq = max((r["seq"] for r in batches), default=-1) + 1
     batch_id = f"compacted-{seq:012d}"
-    commit_batch(read_entries(spark, table_root), table_root, batch_id, seq, base=True)
+    commit_batch(read_entries(spark, table_root), table_root, batch_id, seq, base=True, key=RACE_KEY)
     return batch_id
 
 
@@ -57,16 +59,20 @@ def merge_increment(
 
 
 def read_entries(spark: SparkSession, table_root: str) -> DataFrame:
-    """The current entries: per race, the rows of the latest committed batch carrying it."""
+    """The current entries: per race, the rows of the latest committed batch carrying it.
+
+    Which races of a batch are superseded follows from the batches' key indexes alone.  The wide
+    rows are only read, and joined with that short list.
+    """
     parts = read_batches(spark, table_root, ENTRIES)
     if not parts:
         return spark.createDataFrame([], ENTRIES)
-    tagged = None
-    for record, rows in parts:
-        part = rows.withColumn("__seq", F.lit(record["seq"]))
-        tagged = part if tagged is None else tagged.unionByName(part)
-    latest = tagged.groupBy(F.col(RACE_KEY).alias("__race")).agg(F.max("__seq").alias("__latest"))
-    kept = tagged.join(latest, F.col(RACE_KEY).eqNullSafe(F.col("__race")), "inner").where(
-        F.col("__seq") == F.col("__latest")
-    )
-    return kept.select(*ENTRIES.fieldNames())
+    if len(parts) == 1:
+        return parts[0][1]
+    numbered = [(F.lit(record["seq"]).alias("__seq"), batch_keys(record, rows, RACE_KEY), rows) for record, rows in parts]
+    keys = reduce(DataFrame.unionByName, [keys.select(F.col(RACE_KEY).alias("__race"), seq) for seq, keys, _ in numbered])
+    latest = F.max("__seq").over(Window.partitionBy("__race"))
+    superseded = keys.withColumn("__latest", latest).where("__seq < __latest").select("__race", F.col("__seq").alias("__old"))
+    tagged = reduce(DataFrame.unionByName, [rows.select("*", seq) for seq, _, rows in numbered])
+    same = F.col(RACE_KEY).eqNullSafe(F.col("__race")) & (F.col("__seq") == F.col("__old"))
+    return tagged.join(superseded, same, "left_anti").select(*ENTRIES.fieldNames())

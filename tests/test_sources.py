@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.parse import MISSING_TOKEN
 from paddock.sources.batches import commit_batch, committed
-from paddock.sources.csv import read_csv, write_csv
+from paddock.sources.csv import csv_column_types, read_csv, write_csv
 from paddock.sources.incremental import apply_entries_batch, compact_entries, read_entries
 from paddock.sources.merge import merge_archive
 from paddock.sources.schemas import ENTRIES
@@ -87,3 +87,55 @@ def test_merge_on_keys_chains_lookups(spark):
                                (b, {"b_id": "b_id"}, {"label": "b_label"})])
     assert sorted(tuple(r) for r in out.select("id", "a_name", "b_label").collect()) == [
         (1, "x", "five"), (2, "y", None), (3, None, None)]
+
+
+def test_superseded_races_are_found_from_the_key_index(spark, tiny_dir, tmp_path):
+    merged = merge_archive(spark, tiny_dir)
+    root = str(tmp_path / "table")
+    first = merged.select("raceId").distinct().orderBy("raceId").limit(2).collect()
+    apply_entries_batch(spark, root, "initial", merged)
+    apply_entries_batch(spark, root, "again", merged.where(F.col("raceId") == first[0][0]))
+    nameless = merged.where(F.col("raceId") == first[1][0]).withColumn("raceId", F.lit(None).cast("bigint"))
+    apply_entries_batch(spark, root, "nameless", nameless)
+    apply_entries_batch(spark, root, "nameless again", nameless)
+    assert all(r["keys_path"] for r in committed(spark, root))
+    found = read_entries(spark, root)
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, merged.union(nameless).collect()))
+    # A batch written without an index is resolved from its rows.
+    commit_batch(merged.where(F.col("raceId") == first[0][0]).withColumn("points", F.lit(5.0)), root, "plain", 9)
+    assert {r[0] for r in read_entries(spark, root).where(F.col("raceId") == first[0][0]).select("points").collect()} == {5.0}
+
+
+def test_files_without_line_breaks_are_split(spark, tmp_path):
+    path = str(tmp_path / "long")
+    write_csv(spark.range(200_000).selectExpr("id", "'x,y' AS s").coalesce(1), path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    try:
+        whole, split = read_csv(spark, path, line_breaks=True), read_csv(spark, path, line_breaks=False)
+        assert split.rdd.getNumPartitions() > whole.rdd.getNumPartitions()
+        assert split.exceptAll(whole).count() == 0 and split.count() == 200_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert dict(whole.dtypes) == {"id": "int", "s": "string"}
+
+
+def test_csv_column_types_with_and_without_the_marker(spark, tmp_path):
+    columns = {  # name: (cells, type, type without the marker)
+        "whole": (["1", " -7 ", "", "+3"], "int", "int"),
+        "marked": (["1", "\\N", "2147483648", "0"], "string", "bigint"),
+        "decimal": (["1", "2.5", "1e-3", "NaN"], "double", "double"),
+        "huge": (["1", "99999999999999999999", ".5", "-Infinity"], "double", "double"),
+        "day": (["2020-02-29", "1999-12-31", "", ""], "date", "date"),
+        "no day": (["2021-02-29", "1999-12-31", "", ""], "string", "string"),
+        "mixed": (["2020-02-29", "7", "", ""], "string", "string"),
+        "clock": (["10:00:00", "\\N", "", ""], "string", "string"),
+        "only marked": (["\\N", "\\N", "\\N", ""], "string", "string"),
+        "odd one": (["1", "2", "3", "x\ny"], "string", "string"),
+    }
+    rows = list(zip(*(cells for cells, _, _ in columns.values())))
+    path = str(tmp_path / "types")
+    write_csv(spark.createDataFrame(rows, list(columns)), path)
+    found = sorted(tuple(r) for r in csv_column_types(spark, path, MISSING_TOKEN).collect())
+    assert found == [
+        (i, name, kind, plain, cells.count("\\N")) for i, (name, (cells, kind, plain)) in enumerate(columns.items(), start=1)
+    ]
