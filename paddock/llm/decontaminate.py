@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.common import col, text_steps
+from paddock.llm.common import col, free_name, text_steps
 
 WINDOW = 8
 #: Fewer words are too common as a phrase: they make no template, and count literally only as a sentence of their own.
@@ -290,6 +290,7 @@ def leaked_documents(
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_text: str = "text") -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, columns as given."""
-    leaks = leaked_items(docs, benchmark, text, item_text).select(F.col("key").alias("leaked_key")).distinct()
+    leaked = free_name(docs, "leaked_key")
+    leaks = leaked_items(docs, benchmark, text, item_text).select(F.col("key").alias(leaked)).distinct()
     digest = F.unhex(F.md5(F.coalesce(col(text).cast("string"), F.lit("")).cast("binary")))
-    return docs.join(leaks, digest == F.col("leaked_key"), "left_anti")
+    return docs.join(leaks, digest == F.col(leaked), "left_anti")
