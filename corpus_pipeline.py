@@ -11,7 +11,7 @@ only if no copy has one, and then once.  Empty tables give empty results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.bpe import encode_texts
@@ -54,15 +54,29 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the byte strings of length 200 that occur twice; halves of cut characters go too."""
+    """Documents without the byte strings of length 200 that occur twice; halves of cut characters go too.
+
+    Documents of which nothing is left are dropped.  A column ``n_chars`` is brought up to date.
+    """
     cut = remove_repeats(docs, length=200)
-    kept = F.col("kept").cast("string")
-    whole = F.when(F.col("n_removed") > 0, F.replace(F.make_valid_utf8(kept), F.lit("�"), F.lit(""))).otherwise(kept)
-    return (
-        cut.select("row.*", whole.alias("text"))
-        .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-        .select(docs.columns)
-    )
+    kept, changed = F.col("kept").cast("string"), F.col("n_removed") > 0
+    texts = cut.filter(~(changed & (F.octet_length("kept") == 0)))
+    texts = texts.select("row.*", F.when(changed, without_cut_characters(kept)).otherwise(kept).alias("text"))
+    if "n_chars" in docs.columns:
+        texts = texts.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return texts.select(docs.columns)
+
+
+def without_cut_characters(text: Column) -> Column:
+    """``text`` without bytes that form no character; replacement characters of the text itself stay."""
+    mark = "\ufdd0"  # a code point that stands for no character; where a text holds it, it is escaped as well
+    escapes = [(mark, mark + "0"), ("\ufffd", mark + "1")]
+    for plain, escaped in escapes:
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
+    text = F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit(""))
+    for plain, escaped in reversed(escapes):
+        text = F.replace(text, F.lit(escaped), F.lit(plain))
+    return text
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
