@@ -9,6 +9,9 @@ correlates as NULL.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,3 +86,34 @@ def top_correlated_pairs(pairs: DataFrame, k: int = 10) -> DataFrame:
     order = [F.col("step").asc(), F.col("slot_a").asc(), F.col("slot_b").asc()]
     top = tied.orderBy(*order).limit(k)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")).drop("gap", "step")
+
+
+def variance_inflation(matrix: DataFrame, groups: Mapping[str, Sequence[str]], least_eigenvalue: float = 1e-10) -> DataFrame:
+    """How far the slots of all other groups explain each group's slots: the generalised variance inflation factor.
+
+    ``groups`` names the slots of each column.  ``inflation`` is 1 if the others explain nothing and,
+    for a column of one slot, ``1 / (1 - R^2)``; ``inflation_per_slot`` makes columns of different
+    widths comparable.  Constant slots are left out.  Both are NULL for a column without any slot left,
+    and everywhere if some slots determine another exactly.  The matrix is as large as the
+    model's slots squared and is solved on the driver.
+    """
+    known = matrix.where(F.col("r").isNotNull()).collect()
+    place = {slot: i for i, slot in enumerate(sorted({r["slot_a"] for r in known}))}
+    r = np.eye(len(place))
+    for row in known:
+        r[place[row["slot_a"]], place[row["slot_b"]]] = row["r"]
+    singular = len(place) > 0 and np.linalg.eigvalsh(r)[0] < least_eigenvalue
+
+    def log_determinant(slots: list[int]) -> float:
+        return float(np.linalg.slogdet(r[np.ix_(slots, slots)])[1]) if slots else 0.0
+
+    whole, rows = log_determinant(list(place.values())), []
+    for column, slots in groups.items():
+        own = [place[s] for s in slots if s in place]
+        others = sorted(set(place.values()) - set(own))
+        inflation = per_slot = None
+        if own and not singular:
+            log = max(0.0, log_determinant(own) + log_determinant(others) - whole)
+            inflation, per_slot = float(np.exp(log)), float(np.exp(log / (2 * len(own))))
+        rows.append((column, len(own), inflation, per_slot))
+    return matrix.sparkSession.createDataFrame(rows, "column_name string, slots int, inflation double, inflation_per_slot double")

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.parse import in_range
-from paddock.operators.correlation import correlation_matrix, correlation_pairs, top_correlated_pairs
+from paddock.operators.cleaning import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
+from paddock.operators.correlation import correlation_matrix, correlation_pairs, top_correlated_pairs, variance_inflation
 from paddock.operators.evaluation import class_counts, classification_metrics, confusion, roc_auc_binned, roc_auc_exact
 from paddock.plans.entries import MERGED_ENTRIES_SQL, merged_entries
 from paddock.plans.features import feature_rows, fitted_featurizer
@@ -130,3 +131,12 @@ def correlation_pairs_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def feature_correlation_top_pairs(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The multicollinearity screen: the ``k`` most strongly correlated slot pairs, sign kept."""
     return top_correlated_pairs(correlation_pairs(_correlations(spark, source_dir)), k)
+
+
+def feature_collinearity_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per feature column how far all other columns together explain it, which slot pairs cannot show."""
+    columns = [*CATEGORICAL_COLUMNS, *NUMERIC_COLUMNS]
+    groups: dict[str, list[str]] = {c: [] for c in columns}
+    for slot in fitted_featurizer(spark, source_dir).slot_names():
+        groups[slot if slot in groups else slot.split("=", 1)[0]].append(slot)
+    return variance_inflation(_correlations(spark, source_dir), groups)
