@@ -21,7 +21,7 @@ from paddock.sources.store import save_run_table
 TIE_TOLERANCE = 1e-9
 
 
-def _nonzero(features: str) -> Column:
+def nonzero_entries(features: str) -> Column:
     """A vector's non-zero entries as an array of ``(i, x)``, whether it is stored sparse or dense."""
     vector = F.unwrap_udt(features)
     places = F.coalesce(vector["indices"], F.sequence(F.lit(0), F.size(vector["values"]) - 1))
@@ -33,7 +33,7 @@ def correlation_matrix(df: DataFrame, names: list[str], features: str = "feature
     """One row per ordered slot pair ``(slot_a, slot_b, r)``, diagonal included; NULL for constant slots."""
     spark = df.sparkSession
     size = F.coalesce(F.unwrap_udt(features)["size"], F.size(F.unwrap_udt(features)["values"]))
-    entries = df.select(_nonzero(features).alias("own"), size.alias("size"))
+    entries = df.select(nonzero_entries(features).alias("own"), size.alias("size"))
     pair = F.transform("own", lambda b: F.struct(F.col("a.i").alias("i"), b["i"].alias("j"), (F.col("a.x") * b["x"]).alias("xy")))
     pairs = entries.select("own", F.explode("own").alias("a")).select(F.inline(pair))
     products = save_run_table(spark, pairs.groupBy("i", "j").agg(F.sum("xy").alias("xy")), "correlation")

@@ -28,12 +28,13 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssemble
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paddock.functions.hashing import keyed_fold, keyed_split
 from paddock.operators.cleaning import impute, median_fill_values
+from paddock.operators.profiling import global_row_number
 from paddock.operators.quantiles import approx_quantiles
 
 # Default rank error of the scaler's quartiles; 0 selects exact quartiles.
@@ -77,8 +78,8 @@ def stacked_categories(df: DataFrame, cols: Sequence[str], keep: Sequence[str] =
 def category_counts(df: DataFrame, cols: Sequence[str], with_index: bool = True) -> DataFrame:
     """``(column_name, category, count, index)`` over rows with no NULL in ``cols``.
 
-    ``index`` numbers a column's categories from 0 by count descending, ties by
-    code point.  The window runs over grouped categories, not rows.
+    ``index`` numbers a column's categories from 0 by count descending, ties by code point.  They
+    are numbered in ranges, so no task holds all categories of a column.
     """
     counts = (
         stacked_categories(df.where(no_null(cols)), cols)
@@ -87,15 +88,19 @@ def category_counts(df: DataFrame, cols: Sequence[str], with_index: bool = True)
     )
     if not with_index:
         return counts
-    order = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("category").asc())
-    return counts.withColumn("index", (F.row_number().over(order) - 1).cast("int"))
+    order = [F.col("column_name").asc(), F.col("count").desc(), F.col("category").asc()]
+    numbered = global_row_number(counts, order, "number")
+    first = numbered.groupBy("column_name").agg(F.min("number").alias("first"))  # one row per column
+    return numbered.join(F.broadcast(first), "column_name").select(
+        *counts.columns, (F.col("number") - F.col("first")).cast("int").alias("index")
+    )
 
 
 def fit_vocabularies(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
     """Each column's categories in index order; they are part of the model and so reach the driver."""
-    rows = category_counts(df, cols).select("column_name", "category", "index").collect()
     vocab: dict[str, list[str]] = {c: [] for c in cols}
-    for r in sorted(rows, key=lambda r: (r["column_name"], r["index"])):
+    rows = category_counts(df, cols, with_index=False).collect()
+    for r in sorted(rows, key=lambda r: (-r["count"], r["category"])):  # strings compare by code point
         vocab[r["column_name"]].append(r["category"])
     return vocab
 

@@ -13,14 +13,18 @@ import time
 from dataclasses import dataclass, field
 from typing import Any
 
+import numpy as np
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LinearSVC, LogisticRegression, LogisticRegressionModel, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.operators.correlation import nonzero_entries
+
 # Seed of the random forest's bootstrap samples and feature subsets.
 FOREST_SEED = 1
 # Grid points fitted at the same time during a search.
@@ -153,6 +157,37 @@ def best_params_text(result: SearchResult) -> str:
     return ", ".join(f"{name}={value}" for (_, name, _), value in zip(result.family.grid_params, result.best_point))
 
 
+def fixed_logistic(features: str = "features") -> LogisticRegression:
+    """The untuned logistic regression of the single-fit reports: L2 penalty 0.01 on standardised slots."""
+    return LogisticRegression(featuresCol=features, regParam=0.01, elasticNetParam=0.0, maxIter=100, tol=1e-6)
+
+
+def logistic_standard_errors(model: LogisticRegressionModel, rows: DataFrame) -> list[float | None]:
+    """Per slot the standard error of its weight in ``model``, fitted on ``rows`` with an L2 penalty; None for constant slots.
+
+    They are the roots of the diagonal of the inverse of the summed loss's second derivatives, penalty
+    included.  Rows only add to the sums of slot pairs that they hold, so the pass over them is a grouped
+    aggregate.  The result has the size of the slots squared and is inverted on the driver.
+    """
+    spread = rows.agg(Summarizer.metrics("count", "variance").summary(F.col("features")).alias("s")).select("s.*").first()
+    variance, size = spread["variance"].toArray(), model.numFeatures
+    # The intercept is one more slot, which holds 1 in every row.
+    probability = vector_to_array(F.col("probability"))
+    held = F.concat(nonzero_entries("features"), F.array(F.struct(F.lit(size).alias("i"), F.lit(1.0).alias("x"))))
+    weighted = model.transform(rows).select(held.alias("own"), (probability[0] * probability[1]).alias("w"))
+    pair = F.transform("own", lambda b: F.struct(F.col("a.i").alias("i"), b["i"].alias("j"), (F.col("w") * F.col("a.x") * b["x"]).alias("h")))
+    sums = weighted.select("own", "w", F.explode("own").alias("a")).select(F.inline(pair)).groupBy("i", "j").agg(F.sum("h").alias("h"))
+    second = np.zeros((size + 1, size + 1))
+    for r in sums.collect():
+        second[r["i"], r["j"]] = r["h"]
+    penalty = model.getRegParam() * spread["count"] * variance
+    second[np.arange(size), np.arange(size)] += penalty
+    varies = [*np.flatnonzero(variance > 0), size]
+    errors = np.sqrt(np.diag(np.linalg.inv(second[np.ix_(varies, varies)])))
+    found = dict(zip(varies[:-1], errors.tolist()))
+    return [found.get(i) for i in range(size)]
+
+
 def slot_weights(spark: SparkSession, model: Model, names: list[str]) -> DataFrame:
     """One row per feature slot: ``slot``, its weight or importance, and ``rank`` by magnitude (ties by name)."""
     if hasattr(model, "featureImportances"):

@@ -8,13 +8,17 @@ logistic regression learns from the seasons before a date and scores the seasons
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.parse import in_range, iso_date
-from paddock.operators.evaluation import roc_auc_exact
+from paddock.operators.evaluation import mean_log_loss, roc_auc_exact
+from paddock.operators.models import SEARCH_PARALLELISM, fixed_logistic
 from paddock.plans.entries import sql_date
 from paddock.plans.memo import remembered
 from paddock.sources.store import save_run_table
@@ -24,17 +28,34 @@ from paddock.sources.tables import read_table
 FIRST_PREDICTED_DAY = "2020-01-01"
 
 
-def _with_earlier(entries: DataFrame, who: str) -> DataFrame:
-    """Adds ``<who>_starts`` and ``<who>_podiums``: entries and podiums of ``<who>_id`` on earlier days."""
+def entries_per_day(entries: DataFrame, who: str) -> DataFrame:
+    """Entries (``n``) and podiums (``won``) of each ``<who>_id`` per race day."""
+    return entries.groupBy(f"{who}_id", "race_date").agg(F.count("*").alias("n"), F.count_if("podium").alias("won"))
+
+
+def _with_totals_before(rows: DataFrame, days: DataFrame, who: str) -> DataFrame:
+    """Adds ``<who>_starts`` and ``<who>_podiums``, the sums of ``days`` before ``race_date``."""
     key = f"{who}_id"
-    days = entries.groupBy(key, "race_date").agg(F.count("*").alias("n"), F.count_if("podium").alias("won"))
     before = Window.partitionBy(key).orderBy("race_date").rowsBetween(Window.unboundedPreceding, -1)
     totals = days.select(
         key, "race_date",
         F.coalesce(F.sum("n").over(before), F.lit(0)).alias(f"{who}_starts"),
         F.coalesce(F.sum("won").over(before), F.lit(0)).alias(f"{who}_podiums"),
     )
-    return entries.join(totals, [key, "race_date"], "left").fillna(0, [f"{who}_starts", f"{who}_podiums"])
+    return rows.join(totals, [key, "race_date"], "left").fillna(0, [f"{who}_starts", f"{who}_podiums"])
+
+
+def _with_earlier(entries: DataFrame, who: str) -> DataFrame:
+    """Entries with the starts and podiums that ``<who>_id`` has among them on earlier days."""
+    return _with_totals_before(entries, entries_per_day(entries, who), who)
+
+
+def with_history(rows: DataFrame, days: DataFrame, who: str) -> DataFrame:
+    """``rows`` with the starts and podiums of ``<who>_id`` on earlier ``days``, for races that may not be among them."""
+    key = f"{who}_id"
+    asked = rows.select(key, "race_date", F.lit(0).alias("n"), F.lit(0).alias("won")).distinct()
+    known = days.join(asked.select(key).distinct(), key, "left_semi").unionByName(asked)
+    return _with_totals_before(rows, known.groupBy(key, "race_date").agg(F.sum("n").alias("n"), F.sum("won").alias("won")), who)
 
 
 def pre_race_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -70,35 +91,50 @@ WINDOW d AS (PARTITION BY driver_id ORDER BY race_date
 """
 
 
-def _share(won: str, starts: str):
+def _share(won: str, starts: str) -> Column:
     return F.coalesce(F.try_divide(F.col(won), F.col(starts)), F.lit(0.0))
 
 
+def race_features(place: str) -> Column:
+    """The model's feature vector: how far in front the car starts (``place``), and its driver's and team's podium shares."""
+    return array_to_vector(F.array(
+        F.when(F.col(place) >= 1, 1 / F.col(place)).otherwise(0.0),
+        _share("driver_podiums", "driver_starts"),
+        _share("constructor_podiums", "constructor_starts"),
+    ))
+
+
+def _feature_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every entry of a dated race with its label and features, written once per application."""
+    rows = pre_race_history(spark, source_dir).select(
+        "race_id", "driver_id", "race_date", "podium",
+        F.col("podium").cast("double").alias("label"), race_features("grid").alias("features"),
+    )
+    return remembered(spark, source_dir, "pre_race_features", lambda: save_run_table(spark, rows, "pre_race_features"))
+
+
+def pre_race_model(spark: SparkSession, source_dir: str) -> LogisticRegressionModel:
+    """The logistic regression fitted on all races before :data:`FIRST_PREDICTED_DAY`."""
+    earlier = F.col("race_date") < F.to_date(F.lit(FIRST_PREDICTED_DAY))
+    rows = _feature_rows(spark, source_dir).where(earlier)
+    return remembered(spark, source_dir, "pre_race_model", lambda: fixed_logistic().fit(rows))
+
+
 def _predicted_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Entries from the first predicted day on, with the podium probability of a model fitted on the earlier ones."""
 
     def build() -> DataFrame:
-        features = F.array(
-            F.when(F.col("grid") >= 1, 1 / F.col("grid")).otherwise(0.0),
-            _share("driver_podiums", "driver_starts"),
-            _share("constructor_podiums", "constructor_starts"),
-        )
-        rows = pre_race_history(spark, source_dir).select(
-            "race_id", "driver_id", "race_date", "podium",
-            F.col("podium").cast("double").alias("label"), array_to_vector(features).alias("features"),
-        )
-        rows = save_run_table(spark, rows, "pre_race_features")
-        earlier = F.col("race_date") < F.to_date(F.lit(FIRST_PREDICTED_DAY))
-        model = LogisticRegression(regParam=0.01, elasticNetParam=0.0, maxIter=100, tol=1e-6).fit(rows.where(earlier))
-        scored = model.transform(rows.where(~earlier))
-        probability = vector_to_array("probability")[1].alias("probability")
-        return save_run_table(
-            spark, scored.select("race_id", "driver_id", "race_date", "podium", "label", probability), "pre_race_scores"
-        )
+        rows = _feature_rows(spark, source_dir).where(F.col("race_date") >= F.to_date(F.lit(FIRST_PREDICTED_DAY)))
+        return save_run_table(spark, _scored(pre_race_model(spark, source_dir), rows), "pre_race_scores")
 
     return remembered(spark, source_dir, "pre_race_scores", build)
 
 
+def _scored(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
+    probability = vector_to_array("probability")[1].alias("probability")
+    return model.transform(rows).select("race_id", "driver_id", "race_date", "podium", "label", probability)
+
+
 def pre_race_podium_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per predicted season: entries, podiums, the majority bar, accuracy and exact ROC area."""
     scored = _predicted_entries(spark, source_dir).withColumn("season", F.year("race_date"))
@@ -131,3 +167,27 @@ def predicted_race_podiums(spark: SparkSession, source_dir: str) -> DataFrame:
         .where("predicted_place <= 3")
         .select("race_id", "predicted_place", "driver_id", "probability", "on_podium")
     )
+
+
+def season_retraining_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per predicted season the log loss of the model fitted once and of one refitted on all seasons before it.
+
+    If the refitted model is no better, retraining every winter is not worth its cost.
+    """
+    rows = _feature_rows(spark, source_dir).withColumn("season", F.year("race_date"))
+    sizes = {r["season"]: r["count"] for r in rows.groupBy("season").count().collect()}  # one row per season
+    seasons = sorted(s for s in sizes if s >= int(FIRST_PREDICTED_DAY[:4]))
+    schema = "season int, entries bigint, fitted_rows bigint, kept_log_loss double, refit_log_loss double"
+    if not seasons:
+        return spark.createDataFrame([], schema)
+    kept = pre_race_model(spark, source_dir)
+    # Before the first season both models have seen the same races.
+    with ThreadPoolExecutor(max_workers=SEARCH_PARALLELISM) as pool:
+        refitted = [kept, *pool.map(lambda season: fixed_logistic().fit(rows.where(F.col("season") < season)), seasons[1:])]
+    parts = [_scored(kept, rows.where(F.col("season") >= seasons[0])).withColumn("refitted", F.lit(False))]
+    for season, model in zip(seasons, refitted):
+        parts.append(_scored(model, rows.where(F.col("season") == season)).withColumn("refitted", F.lit(True)))
+    scored = reduce(DataFrame.unionByName, parts).groupBy(F.year("race_date").alias("season"), "refitted")
+    losses = {(r["season"], r["refitted"]): r["loss"] for r in scored.agg(mean_log_loss("label", "probability").alias("loss")).collect()}
+    fitted = {season: sum(n for s, n in sizes.items() if s < season) for season in seasons}
+    return spark.createDataFrame([(s, sizes[s], fitted[s], losses[s, False], losses[s, True]) for s in seasons], schema)

@@ -13,7 +13,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LinearSVC, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,7 @@ from paddock.operators.models import (
     SearchResult,
     accuracy_evaluator,
     best_params_text,
+    fixed_logistic,
     grid_search,
     grid_table,
     score,
@@ -238,9 +239,7 @@ def podium_probability_scoring(spark: SparkSession, source_dir: str) -> DataFram
 
 def logistic_fit_fixed(spark: SparkSession, source_dir: str) -> DataFrame:
     """One L2-penalised logistic regression (regParam 0.01) on the training rows: weight per slot and intercept."""
-    model = LogisticRegression(regParam=0.01, elasticNetParam=0.0, maxIter=100, tol=1e-6).fit(
-        training_rows(spark, source_dir)
-    )
+    model = fixed_logistic().fit(training_rows(spark, source_dir))
     return _linear_terms(spark, source_dir, model)
 
 

@@ -1,6 +1,6 @@
-"""Structured Streaming jobs over an arriving race-results feed.
+"""Structured Streaming jobs over arriving race results and qualifying sessions.
 
-The feed is a folder that receives Parquet files of ``race_results`` rows.  Every job:
+A feed is a folder that receives Parquet files of ``race_results`` or ``qualifying`` rows.  Every job:
 
 * reads the folder as a stream with the declared schema, a bounded number of files
   per micro-batch;
@@ -21,16 +21,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from paddock.functions.parse import MISSING_TOKEN, in_range
+from paddock.functions.parse import MISSING_TOKEN, in_range, iso_date
 from paddock.operators.cleaning import CLEANED_COLUMNS, impute, parsed_entries
+from paddock.plans.history import FIRST_PREDICTED_DAY, entries_per_day, pre_race_history, race_features, with_history
 from paddock.sources.batches import commit_batch, committed, is_committed
 from paddock.sources.merge import merge_entries
-from paddock.sources.schemas import RACE_RESULTS
+from paddock.sources.schemas import QUALIFYING, RACE_RESULTS
+from paddock.sources.store import save_run_table
 from paddock.sources.tables import read_table
 
 FILES_PER_TRIGGER = 1
@@ -180,4 +184,53 @@ def run_missing_profile(
     _run(query)
 
 
+FORECAST_SCHEMA = "qualify_id bigint, race_id bigint, driver_id bigint, probability double"
+
+
+def run_qualifying_forecast(
+    spark: SparkSession, feed_dir: str, source_dir: str, model: LogisticRegressionModel, checkpoint_dir: str,
+    table_root: str, files_per_trigger: int = FILES_PER_TRIGGER,
+) -> None:
+    """Process every qualifying file now in the feed: a podium probability per qualified car, before its race has results.
+
+    ``model`` is fitted beforehand (see :func:`paddock.plans.history.pre_race_model`); the qualifying
+    position stands in for the starting slot.  Rows of one ``qualify_id`` are copies and count once.  Only
+    races from :data:`~paddock.plans.history.FIRST_PREDICTED_DAY` on are forecast.  Each micro-batch
+    is committed under ``table_root``; :func:`read_forecasts` returns them all.
+    """
+    dated = read_table(spark, source_dir, "races").select("race_id", iso_date("date").alias("race_date"))
+    coming = dated.where(F.col("race_date") >= F.to_date(F.lit(FIRST_PREDICTED_DAY)))
+    history = pre_race_history(spark, source_dir)
+    days = {who: save_run_table(spark, entries_per_day(history, who), f"{who}_days") for who in ("driver", "constructor")}
+
+    def write(cars: DataFrame, epoch_id: int) -> None:
+        batch_id = f"epoch-{epoch_id:012d}"
+        if is_committed(cars.sparkSession, table_root, batch_id):
+            return
+        # Written first: the joins below read the cars several times, the stream's state should be read once.
+        cars = save_run_table(cars.sparkSession, cars, "arrived_cars")
+        for who, per_day in days.items():
+            cars = with_history(cars, per_day, who)
+        scored = model.transform(cars.withColumn("features", race_features("position")))
+        probability = vector_to_array("probability")[1].alias("probability")
+        commit_batch(scored.select("qualify_id", "race_id", "driver_id", probability), table_root, batch_id, epoch_id)
+
+    stream = spark.readStream.schema(QUALIFYING).option("maxFilesPerTrigger", files_per_trigger).parquet(feed_dir)
+    cars = stream.select("qualify_id", "race_id", "driver_id", "constructor_id", "position").dropDuplicates(["qualify_id"])
+    query = (
+        cars.join(coming, "race_id").writeStream.outputMode("append")
+        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(write)
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run(query)
+
+
+def read_forecasts(spark: SparkSession, table_root: str) -> DataFrame:
+    """All committed forecasts of :func:`run_qualifying_forecast`."""
+    paths = [batch["path"] for batch in committed(spark, table_root)]
+    return spark.read.schema(FORECAST_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], FORECAST_SCHEMA)
+
+
 MISSING_PROFILE_SCHEMA = "column_name string, rows bigint, sentinel_count bigint, null_count bigint"
