@@ -56,11 +56,23 @@ def test_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return feature_rows(spark, source_dir).where(F.col("split") == "test")
 
 
+def linear_training_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The training rows in partitions of Spark's advisory size, for models that run a short job per iteration.
+
+    Such jobs mostly wait for their tasks to be scheduled, so few well-filled partitions fit them faster.
+    """
+    return remembered(
+        spark, source_dir, "linear_training_rows",
+        lambda: save_run_table(spark, training_rows(spark, source_dir).hint("rebalance"), "linear_training_rows"),
+    )
+
+
 def tuned(spark: SparkSession, source_dir: str, family: Family) -> SearchResult:
     """The family's grid search on the training rows (run once per application and source)."""
 
     def build() -> SearchResult:
-        result = grid_search(training_rows(spark, source_dir), family)
+        rows = training_rows if family is FOREST else linear_training_rows
+        result = grid_search(rows(spark, source_dir), family)
         if family is LOGISTIC:
             path = run_folder(spark, "logistic_podium_model")
             PipelineModel(stages=[fitted_featurizer(spark, source_dir), result.best_model]).write().save(path)
@@ -245,7 +257,7 @@ def logistic_fit_fixed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def svm_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     """One linear SVM (hinge loss, L2 penalty 0.01, at most 100 iterations): weight per slot and intercept."""
-    model = LinearSVC(regParam=0.01, maxIter=100, tol=1e-6).fit(training_rows(spark, source_dir))
+    model = LinearSVC(regParam=0.01, maxIter=100, tol=1e-6).fit(linear_training_rows(spark, source_dir))
     return _linear_terms(spark, source_dir, model)
 
 
