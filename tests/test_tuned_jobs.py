@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import shutil
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import paddock.plans.features as features
 import paddock.plans.history as history
 import paddock.plans.models as models
+from paddock.functions.hashing import keyed_split
 from paddock.functions.parse import MISSING_TOKEN
 from paddock.operators.models import FAMILIES
 from paddock.plans.entries import median_imputed_entries, merge_race_sources
@@ -105,6 +109,26 @@ def test_leak_free_comparison_accounts_for_every_test_row(spark, tiny_dir, monke
     assert all(r["fit_seconds"] > 0 and 0 <= r["accuracy"] <= 1 for r in rows)
 
 
+def test_changed_test_rows_change_nothing_that_models_learn_from(spark, tiny_dir, tmp_path):
+    changed = tmp_path / "changed"
+    shutil.copytree(tiny_dir, changed, copy_function=shutil.copyfile)
+    # Every held-out entry now belongs to one driver and ends on the podium.
+    held_out = keyed_split("result_id") == "test"
+    results = spark.read.parquet(f"{tiny_dir}/race_results.parquet")
+    other = {"driver_id": F.lit(1), "position_order": F.lit(1)}
+    edited = results.withColumns({c: F.when(held_out, v.cast(results.schema[c].dataType)).otherwise(F.col(c)) for c, v in other.items()})
+    pq.write_table(edited.toArrow(), changed / "race_results.parquet")
+
+    def learned_from(folder: str):
+        folds, featurizer = models._leak_free_folds(spark, folder)
+        rows = [sorted(map(repr, part.select("label", "features").collect())) for fold in folds for part in fold[:2]]
+        return featurizer.vocab(), featurizer.fill_values(), featurizer.iqr(), rows
+
+    assert learned_from(str(changed)) == learned_from(tiny_dir)
+    labels = [models._unfilled_training_split(spark, d).where("split = 'test' AND top_3 = 'yes'").count() for d in (str(changed), tiny_dir)]
+    assert labels[0] > labels[1]
+
+
 def test_cleaning_a_csv_equals_cleaning_the_tables(spark, tiny_dir, raw_csv):
     def rows(df):
         return sorted((tuple(None if v == MISSING_TOKEN else v for v in r) for r in df.collect()), key=repr)
