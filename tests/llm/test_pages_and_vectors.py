@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 
@@ -34,7 +36,7 @@ def test_main_text_of_articles_and_odd_pages(spark):
 )
 def test_names_do_not_remove_the_article(html):
     body = "<h2 id='related-work'>Related work</h2><p>Text</p><h2><span id='search'>Search</span></h2>"
-    texts = [text for _, text, _ in page_blocks(html.format(body))]
+    texts = [text for _, text, *_ in page_blocks(html.format(body))]
     assert [t for t in texts if t != "Title"] == ["Related work", "Text", "Search"]
 
 
@@ -47,6 +49,56 @@ def test_text_that_a_site_repeats_is_removed(spark):
     assert sorted(r.text for r in found) == sorted(f"Story number {i}" for i in range(12))
 
 
+@pytest.mark.parametrize(
+    ("html", "lines"),
+    [
+        ("<form id=aspnet><div class=menu>Home</div><article><h1>A</h1><p>B</p></article></form>", ["A", "B"]),
+        ("<form id=aspnet><div class=menu>Home</div><div><p>Words of a story</p></div></form>", ["Words of a story"]),
+        ("<article><p>One <span class='share'>third share</span> of all</p></article>", ["One third share of all"]),
+        ("<article><table class='ad-hoc'><tr><td>1</td></tr></table><section id='related-work'>R</section></article>", ["1", "R"]),
+        ("<article><p>A</p><div class='shareButtons'>Tell all</div><div id='comments-12'>First!</div></article>", ["A"]),
+        ("<div class='site-footer'>End</div><div><h1>T</h1><p title='a > b'>A</p></div><div class='cookie-notice box'>C</div>", ["T", "A"]),
+    ],
+)
+def test_names_count_as_a_whole_and_only_beside_the_article(html, lines):
+    assert [text for _, text, *_ in page_blocks(html)] == lines
+
+
+@pytest.mark.parametrize("part", ["<a ", "<script ", "</", "<a '", "</x>", "<b><h1></h1>", "<div>"])
+def test_broken_markup_takes_linear_time(part):
+    times = []
+    for size in (100_000, 800_000):
+        start = time.process_time()
+        page_blocks(part * (size // len(part)))
+        times.append(time.process_time() - start)
+    assert times[1] < 30 * times[0] + 1
+
+
+def test_plain_markup_is_judged_by_the_style_tree(spark):
+    """Menus with changing words and repeated notices go; an article on most pages of a site stays."""
+    page = "<body><div><ul>{}</ul></div><div><div>Read our terms</div></div><section><h2>{}</h2>{}</section></body>"
+    stories = {i: "Story 0" if i < 12 else f"Story {i}" for i in range(20)}
+    rows = [
+        (
+            f"http://s.example/{i}",
+            page.format(
+                "".join(f"<li><a href=/{i}>Word {i} {j}</a></li>" for j in range(4 + i % 3)),
+                story,
+                "".join(f"<p>{story}, part {j} of a long text</p>" for j in range(1 + len(story) % 7)),
+            ),
+        )
+        for i, story in stories.items()
+    ]
+    found = main_text(spark.createDataFrame(rows, "url string, html string")).collect()
+    for row in found:
+        story = stories[int(row.row.url.rsplit("/", 1)[1])]
+        assert row.text.split("\n") == [story] + [f"{story}, part {j} of a long text" for j in range(1 + len(story) % 7)]
+
+
+def test_tables_without_pages_have_no_texts(spark):
+    assert main_text(spark.createDataFrame([], "url string, html string, noise int")).count() == 0
+
+
 def test_neighbours_are_exact_distances_with_high_recall(spark):
     random = np.random.default_rng(4)
     vectors = random.normal(size=(1500, 24)).round(3)
