@@ -166,7 +166,8 @@ def near_duplicate_groups(
     found = save_run_table(spark, rows.mapInArrow(prints, schema), "simhash")
     groups = connected_components(close_fingerprints(found, max_bits)).withColumnRenamed("node", "print")
     placed = found.join(groups, "print", "left").withColumn("component", F.coalesce("component", "print"))
-    least = placed.groupBy("component").agg(F.min("id").alias("least"))
+    # Written first: the join then does not share the aggregate's exchange and can split a large component.
+    least = save_run_table(spark, placed.groupBy("component").agg(F.min("id").alias("least")), "simhash")
     return placed.join(least, "component").select(
         col("id").alias(id), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.col("least").alias("component")
     )
