@@ -13,7 +13,9 @@ removed.  The work narrows in three steps, each a Spark shuffle on evenly spread
    each pass takes the merged order of the suffixes that start one byte further right
    and deals it out stably by the byte in front.  Common-prefix lengths are carried along
    by range minima, and an interval of suffixes sharing ``length`` bytes is a repeat.
-   No pass compares or sorts suffixes anew.
+   No pass compares or sorts suffixes anew.  An anchor with too many different stretches for
+   one task, such as a line that a third of all documents hold in different surroundings, is
+   left to a Spark aggregate that counts the windows of its stretches.
 3. *Removal.*  The repeated spans of each text are joined back to it and cut out.
 
 The text is hashed and compared as UTF-8 bytes, so a cut may fall inside a character;
@@ -40,6 +42,8 @@ GRAM = 32
 SCAN_BYTES = 400_000
 #: Stretches refined together in one task's memory, unless a single anchor has more.
 MERGE_ROWS = 60_000
+#: Different stretches of one anchor beyond which its windows are counted by Spark instead.
+CROWDED = 60_000
 
 _MIX = np.array(
     [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD],
@@ -229,6 +233,45 @@ def _merge(length: int):
     return merge
 
 
+def _windows(length: int):
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A hash of every window of each stretch, and where it starts in its text."""
+        for batch in batches:
+            for at in range(0, batch.num_rows, 2000):
+                part = batch.slice(at, 2000)
+                strings = part.column("bytes").to_pylist()
+                counts = np.array([len(s) - length + 1 for s in strings])
+                row = np.repeat(np.arange(len(strings)), counts)
+                offset = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+                found = [xxhash.xxh3_64_intdigest(s[i : i + length]) for s, n in zip(strings, counts) for i in range(n)]
+                start = _unpacked(part.column("place").to_numpy())[0]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        *(part.column(c).take(pa.array(row)) for c in ("anchor", "text_key", "once")),
+                        pa.array(np.array(found, np.uint64).view(np.int64)),
+                        pa.array(start[row] + offset),
+                    ],
+                    names=["anchor", "text_key", "once", "window", "start"],
+                )
+
+    return windows
+
+
+def _counted_repeats(stretches: DataFrame, length: int) -> DataFrame:
+    """``(text_key, start, size)`` of the windows that occur in more than one of an anchor's stretches."""
+    windows = stretches.mapInArrow(
+        _windows(length), "anchor long, text_key binary, once boolean, window long, start long"
+    )
+    repeated = windows.groupBy("anchor", "window").count().filter("count > 1").select("anchor", "window")
+    # Written first: the few repeated windows then go to the many stretches, not the other way round.
+    repeated = save_run_table(stretches.sparkSession, repeated, "repeats")
+    return (
+        windows.filter("once")
+        .join(repeated, ["anchor", "window"])
+        .select("text_key", "start", F.lit(length).cast("long").alias("size"))
+    )
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_steps(batches, "text"):
         kept, removed, runs = [], [], []
@@ -260,6 +303,22 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _stretch_bytes(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``wanted`` stretches (anchor, text_key, place, once) with their bytes."""
+    asked = (
+        wanted.groupBy("text_key")
+        .agg(F.collect_list(F.struct("anchor", "place", "once")).alias("asked"))
+        # One copy of each text is enough to read the stretches from.
+        .join(texts.groupBy("text_key").agg(F.min("row").alias("first")), "text_key")
+    )
+    return (
+        texts.join(asked, "text_key")
+        .filter("row <= first")
+        .select("text_key", "text", "asked")
+        .mapInArrow(_cut_out, "anchor long, text_key binary, place long, once boolean, bytes binary")
+    )
+
+
 def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """``(text_key, spans)`` of the texts that hold repeated strings; spans may overlap."""
     found = texts.select("text_key", "text").mapInArrow(_scan(length), _STRETCHES)
@@ -278,6 +337,8 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         .groupBy("anchor", "content")
         .agg(F.count("*").alias("times"), F.min(F.struct("text_key", "place")).alias("at"))
     )
+    # Written, so that the join below does not share the aggregate's exchange and can split a hot anchor.
+    contents = save_run_table(texts.sparkSession, contents, "repeats")
     repeated = contents.filter("times > 1").select("anchor", "content")
     whole = (
         shared.filter("not mixed")
@@ -286,23 +347,19 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         .distinct()
         .select("text_key", F.expr("place >> 18 AS start"), F.expr("(place >> 9) & 511 AS size"))
     )
-    asked = (
-        contents.select("anchor", "at.*", (F.col("times") == 1).alias("once"))
-        .groupBy("text_key")
-        .agg(F.collect_list(F.struct("anchor", "place", "once")).alias("asked"))
-        # One copy of each text is enough to read the stretches from.
-        .join(texts.groupBy("text_key").agg(F.min("row").alias("first")), "text_key")
-    )
-    partial = (
-        texts.join(asked, "text_key")
-        .filter("row <= first")
-        .select("text_key", "text", "asked")
-        .mapInArrow(_cut_out, "anchor long, text_key binary, place long, once boolean, bytes binary")
+    wanted = contents.select("anchor", "at.*", (F.col("times") == 1).alias("once"))
+    crowded = contents.groupBy("anchor").count().filter(F.col("count") > CROWDED).select("anchor")
+    crowded = save_run_table(texts.sparkSession, crowded, "repeats")
+    found = whole.union(
+        _stretch_bytes(texts, wanted.join(crowded, "anchor", "left_anti"))
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(_merge(length), "text_key binary, start long, size long")
     )
-    spans = save_run_table(texts.sparkSession, whole.union(partial), "repeats")
+    if not crowded.isEmpty():
+        stretches = _stretch_bytes(texts, wanted.join(crowded, "anchor"))
+        found = found.union(_counted_repeats(save_run_table(texts.sparkSession, stretches, "repeats"), length))
+    spans = save_run_table(texts.sparkSession, found, "repeats")
     return spans.groupBy("text_key").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
 
 

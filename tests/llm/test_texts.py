@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import keep_one_of_each
+from paddock.llm import repeats
 from paddock.llm.bpe import encode_texts
 from paddock.llm.components import connected_components
 from paddock.llm.decontaminate import _WINDOWS, LITERAL, WINDOW, _windows, leaked_documents, shared_windows, without_leaks
@@ -77,6 +78,16 @@ def test_repeats_equal_brute_force(spark, length):
     assert sum(w[1] > 0 for w in want.values()) > 10
 
 
+def test_crowded_anchors_give_the_same_repeats(spark, monkeypatch):
+    line = "one line that many texts hold in surroundings of their own, long enough to fix the anchor of its windows " * 2
+    rows = [*phrases(7), *(f"{a * 90} {line[:n]} {b * 90}" for n in (120, 190, 205) for a in "abcd" for b in "wxyz")]
+    merged = {r.row.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(texts(spark, rows)).collect()}
+    monkeypatch.setattr(repeats, "CROWDED", 1)
+    counted = {r.row.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(texts(spark, rows)).collect()}
+    assert counted == merged
+    assert any(n for n, _, _ in merged.values())
+
+
 def test_near_duplicates_equal_brute_force(spark):
     pick = random.Random(2)
     rows = [*phrases(6, 40), *ODD]
