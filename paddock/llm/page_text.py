@@ -278,6 +278,8 @@ def unimportant_nodes(pages: DataFrame) -> DataFrame:
         _nodes, "host string, page long, node long, value long, style boolean, linked boolean"
     ).distinct()
     held = found.groupBy("host", "node", "style", "value", "linked").agg(F.count("*").alias("n"))
+    # Written once: menus and texts below start from it, and pages are costly to read.
+    held = save_run_table(pages.sparkSession, held, "page-text")
     node = (
         held.filter("style")
         .groupBy("host", "node")
