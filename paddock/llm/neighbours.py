@@ -15,8 +15,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.common import col
@@ -31,7 +32,7 @@ BUCKET_ROWS = 10_000
 QUERY_ROWS = 1_000
 #: Index rows that meet in one group of buckets.
 CELL_ROWS = 20_000
-_HASHED = "id long, vector binary, bucket long"
+_PACKED = "id long, vector binary, size int"
 
 
 def _lines(table: int, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,13 +64,13 @@ def _bucket(table: int, size: int, steps: np.ndarray) -> int:
 
 
 def _hash(step: float, probes: int):
-    """Rows of every table; for queries, of every bucket to visit."""
+    """The bucket of each row in every table; for queries, every bucket to visit."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, vectors = batch.column("id").to_pylist(), batch.column("vector").to_pylist()
-            for i in range(0, len(ids), 500):
-                rows = [(n, np.array(v)) for n, v in zip(ids[i : i + 500], vectors[i : i + 500])]
+            keys, vectors = batch.column("key").to_pylist(), batch.column("vector").to_pylist()
+            for i in range(0, len(keys), 500):
+                rows = [(n, np.frombuffer(v)) for n, v in zip(keys[i : i + 500], vectors[i : i + 500])]
                 found = []
                 for table in range(TABLES):
                     for n, vector in rows:
@@ -77,12 +78,8 @@ def _hash(step: float, probes: int):
                         place = vector @ lines / step + shift
                         own = np.floor(place)
                         for steps in probe_order(place - own, probes) if probes > 1 else [0]:
-                            found.append((n, vector.tobytes(), _bucket(table, len(vector), own + steps)))
-                columns = list(zip(*found))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.binary()), pa.array(columns[2], pa.int64())],
-                    names=["id", "vector", "bucket"],
-                )
+                            found.append((n, _bucket(table, len(vector), own + steps)))
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["key", "bucket"])
 
     known: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
 
@@ -95,50 +92,56 @@ def _hash(step: float, probes: int):
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows with their vector's length for a bucket."""
+    """Vectors as the bytes of their doubles."""
     for batch in batches:
         vectors = batch.column("vector").to_pylist()
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("id"),
                 pa.array([np.array(v).tobytes() for v in vectors], pa.binary()),
-                pa.array([len(v) for v in vectors], pa.int64()),
+                pa.array([len(v) for v in vectors], pa.int32()),
             ],
-            names=["id", "vector", "bucket"],
+            names=["id", "vector", "size"],
         )
 
 
 def _nearest_of_all(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
     """The ``k`` nearest rows of each query within every block of rows, none left out."""
-    queries, rows = (t.select("id", "vector").mapInArrow(_packed, _HASHED) for t in (queries, rows))
-    blocks = queries.groupBy("bucket").agg(F.ceil(F.count("*") / QUERY_ROWS).cast("int").alias("blocks"))
-    parts = rows.groupBy("bucket").agg(F.ceil(F.count("*") / BUCKET_ROWS).cast("int").alias("parts"))
-    grid = blocks.join(parts, "bucket")
+    blocks = queries.groupBy("size").agg(F.ceil(F.count("*") / QUERY_ROWS).cast("int").alias("blocks"))
+    parts = rows.groupBy("size").agg(F.ceil(F.count("*") / BUCKET_ROWS).cast("int").alias("parts"))
+    grid = blocks.join(parts, "size")
     block, part = (F.pmod(F.xxhash64("id"), n).cast("int") for n in ("blocks", "parts"))
     every_block, every_part = (F.explode(F.sequence(F.lit(0), F.col(n) - 1)) for n in ("blocks", "parts"))
     left, right = (
-        t.select("id", "vector", F.xxhash64("bucket", "block", "part").alias("place")).groupBy("place")
+        t.withColumn("place", F.xxhash64("size", "block", "part")).select("id", "vector", "place", F.array("place").alias("places")).groupBy("place")
         for t in (
-            queries.join(grid, "bucket").withColumn("block", block).withColumn("part", every_part),
-            rows.join(grid, "bucket").withColumn("part", part).withColumn("block", every_block),
+            queries.join(grid, "size").withColumn("block", block).withColumn("part", every_part),
+            rows.join(grid, "size").withColumn("part", part).withColumn("block", every_block),
         )
     )
     return left.cogroup(right).applyInArrow(_nearest_in_buckets(k), "query_id long, id long, score double")
 
 
+def _by_place(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Every place of every row in ascending order, and the number of the row that it belongs to."""
+    places = rows.column("places").combine_chunks()
+    place, row = pc.list_flatten(places).to_numpy(), pc.list_parent_indices(places).to_numpy()
+    order = np.argsort(place, kind="stable")
+    return place[order], row[order]
+
+
 def _nearest_in_buckets(k: int):
     def nearest(queries: pa.Table, rows: pa.Table) -> pa.Table:
         """The ``k`` nearest rows of each query within each bucket that both have."""
-        queries, rows = queries.sort_by("place"), rows.sort_by("place")
-        asked, held = queries.column("place").to_numpy(), rows.column("place").to_numpy()
+        (asked, query), (held, row) = _by_place(queries), _by_place(rows)
         query_id, row_id = queries.column("id").to_numpy(), rows.column("id").to_numpy()
         query_vector, row_vector = queries.column("vector").to_pylist(), rows.column("vector").to_pylist()
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         for place in np.intersect1d(asked, held).tolist():
             a, b = np.searchsorted(asked, [place, place + 1])
             c, d = np.searchsorted(held, [place, place + 1])
-            there, ids = np.frombuffer(b"".join(row_vector[c:d])).reshape(d - c, -1), row_id[c:d]
-            for i in range(a, b):
+            there, ids = np.frombuffer(b"".join([row_vector[i] for i in row[c:d]])).reshape(d - c, -1), row_id[row[c:d]]
+            for i in query[a:b]:
                 away = np.sqrt(((there - np.frombuffer(query_vector[i])) ** 2).sum(axis=1))
                 away[ids == query_id[i]] = np.inf
                 best = np.lexsort((ids, away))[:k] if len(ids) <= 4 * k else _least(away, ids, k)
@@ -181,18 +184,27 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, id: str = "vec_id
     # Beyond its own copy and the k smallest ids, no further copy of a vector can rank.
     copies = Window.partitionBy("vector").orderBy("id")
     held = held.withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k + 1).drop("copy")
-    index = held.mapInArrow(_hash(step, 1), _HASHED)
-    visits = asked.mapInArrow(_hash(step, PROBES), _HASHED)
+    # An id may come with several vectors, so rows go by a key of both.
+    asked, held = (
+        save_run_table(queries.sparkSession, rows.mapInArrow(_packed, _PACKED).withColumn("key", F.xxhash64("id", "vector")), "vectors")
+        for rows in (asked, held)
+    )
+    index, visits = (
+        rows.select("key", "vector").mapInArrow(_hash(step, probes), "key long, bucket long") for rows, probes in ((held, 1), (asked, PROBES))
+    )
 
-    sizes = index.groupBy("bucket").agg(F.ceil(F.count("*") / BUCKET_ROWS).cast("int").alias("parts"))
+    sizes = index.groupBy("bucket").agg(F.ceil(F.count("*") / BUCKET_ROWS).cast("int").alias("parts")).hint("merge")
     cells = max(1, held.count() * TABLES // CELL_ROWS)
-    place = F.xxhash64("bucket", "part")
-    placed_index = index.join(sizes, "bucket").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
-    placed_visits = visits.join(sizes, "bucket").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    left, right = (
-        rows.select("id", "vector", place.alias("place"), F.pmod(place, F.lit(cells)).alias("cell")).groupBy("cell")
-        for rows in (placed_visits, placed_index)
-    )
+    own_part, every_part = F.pmod(F.xxhash64("key"), "parts").cast("int"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+
+    def in_cells(rows: DataFrame, hashed: DataFrame, part: Column):
+        """Rows in every cell that holds some of their places; a vector is sent to a cell only once."""
+        placed = hashed.join(sizes, "bucket").withColumn("part", part).select("key", F.xxhash64("bucket", "part").alias("place"))
+        placed = placed.groupBy("key", F.pmod("place", F.lit(cells)).alias("cell")).agg(F.collect_list("place").alias("places"))
+        # The tables' stored size says little of their size in memory, so none is broadcast.
+        return placed.join(rows.hint("merge"), "key").select("id", "vector", "places", "cell").groupBy("cell")
+
+    left, right = in_cells(asked, visits, every_part), in_cells(held, index, own_part)
     found = left.cogroup(right).applyInArrow(_nearest_in_buckets(k), "query_id long, id long, score double")
     best = Window.partitionBy("query_id").orderBy("score", "id")
 

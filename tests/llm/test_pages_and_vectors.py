@@ -5,9 +5,10 @@ from __future__ import annotations
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from paddock.llm.neighbours import nearest_neighbours
+from paddock.llm.neighbours import PROBES, TABLES, _hash, nearest_neighbours
 from paddock.llm.page_text import main_text, page_blocks
 
 ARTICLE = (
@@ -132,3 +133,18 @@ def test_far_queries_and_small_tables_find_all_they_can(spark):
     few = table.filter("vec_id BETWEEN 1 AND 8")
     assert nearest_neighbours(few, few).count() == 8 * 7
     assert nearest_neighbours(few, few.limit(0)).count() == 0
+
+
+def test_bucket_visits_do_not_carry_the_vector():
+    vector = np.random.default_rng(1).normal(size=256)
+    batch = pa.RecordBatch.from_pydict({"key": [7], "vector": [vector.tobytes()], "id": [7]})
+    (visits,) = _hash(1.0, PROBES)(iter([batch]))
+    assert visits.num_rows == TABLES * PROBES
+    assert visits.nbytes < visits.num_rows * 32
+
+
+def test_vectors_that_share_an_id_are_all_searched(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 9.0]), (2, [1.0, 1.0]), (3, [0.0, 8.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table.filter("vec_id = 1"), table, k=2).orderBy("rank").collect()
+    assert [(r["vec_id"], r["score"]) for r in found] == [(2, 1.0), (3, 1.0)]
