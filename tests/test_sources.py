@@ -139,3 +139,20 @@ def test_csv_column_types_with_and_without_the_marker(spark, tmp_path):
     assert found == [
         (i, name, kind, plain, cells.count("\\N")) for i, (name, (cells, kind, plain)) in enumerate(columns.items(), start=1)
     ]
+
+
+def test_csv_column_types_take_one_aggregate_however_wide_the_file(spark, tmp_path):
+    path = str(tmp_path / "wide")
+    write_csv(spark.range(3).selectExpr(*[f"id AS c{i}" for i in range(60)]), path)
+    found = csv_column_types(spark, path, MISSING_TOKEN)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("bit_or(") == 1
+    assert {(r["inferred_type"], r["marked_cells"]) for r in found.collect()} == {("int", 0)} and found.count() == 60
+
+
+def test_compressed_csv_reads_back_alike(spark, tmp_path):
+    rows = spark.createDataFrame([("a\nb", 1), (None, 2), ("", 3)], "s string, n int")
+    path = tmp_path / "packed"
+    write_csv(rows, str(path), compression="gzip")
+    assert list(path.glob("*.csv.gz")) and not list(path.glob("*.csv"))
+    assert sorted(read_csv(spark, str(path), schema=rows.schema).collect(), key=lambda r: r["n"]) == rows.collect()
