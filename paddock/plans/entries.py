@@ -17,6 +17,7 @@ from paddock.operators.cleaning import (
     FILL_RELATIVE_ERROR,
     IGNORED_COLUMNS,
     MAX_MISSING_SHARE,
+    MODELLED_COLUMNS,
     clean_entries,
     drop_columns,
     impute,
@@ -142,6 +143,21 @@ def merged_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def unfilled_entries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The parsed entries before any filling, with the season of the race date as ``race_year``, written once.
+
+    The archive is merged for the few columns that they are made from, so no other text is shuffled.
+    """
+
+    def build() -> DataFrame:
+        # The finish status is joined too, so that there is a row for every row of the merged entries.
+        merged = merge_archive(spark, source_dir, columns=(*MODELLED_COLUMNS, "status"))
+        parsed = parsed_entries(merged.withColumn("race_year", date_year("date")), ("race_year",))
+        return save_run_table(spark, parsed, "unfilled_entries")
+
+    return remembered(spark, source_dir, "unfilled_entries", build)
+
+
 def merge_race_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """The merged entries: each distinct race result with its race, venue, driver, team, status and qualifying.
 
@@ -293,12 +309,8 @@ def imputed_entries(spark: SparkSession, source_dir: str, with_year: bool = Fals
     ``with_year`` adds ``race_year``, the season of the race date, for jobs that
     select entries by season.
     """
-    merged = merged_entries(spark, source_dir)
-    extra: tuple[str, ...] = ()
-    if with_year:
-        merged = merged.withColumn("race_year", date_year("date"))
-        extra = ("race_year",)
-    parsed = parsed_entries(merged, extra)
+    parsed = unfilled_entries(spark, source_dir)
+    extra = ("race_year",) if with_year else ()
     fills = median_fill_values(parsed, ["alt", "q1_millsec"], relative_error=0.0)
     return impute(parsed, {c: v for c, (_, v) in fills.items()}).select(*CLEANED_COLUMNS, *extra)
 

@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators.cleaning import CATEGORICAL_COLUMNS, ID_COLUMN, parsed_entries
+from paddock.operators.cleaning import CATEGORICAL_COLUMNS, ID_COLUMN
 from paddock.operators.evaluation import classification_metrics, majority_baseline, roc_auc_exact
 from paddock.operators.features import EntryFeaturizer, EntryFeaturizerModel, no_null, with_fold, with_split
 from paddock.operators.fold_statistics import fit_without_each_fold
@@ -39,7 +39,7 @@ from paddock.operators.models import (
     score,
     slot_weights,
 )
-from paddock.plans.entries import merged_entries
+from paddock.plans.entries import unfilled_entries
 from paddock.plans.features import feature_rows, fitted_featurizer, modelling_rows
 from paddock.plans.memo import remembered
 from paddock.session import run_folder
@@ -79,13 +79,13 @@ def tuned(spark: SparkSession, source_dir: str, family: Family) -> SearchResult:
             result.extra["model_path"] = path
         return result
 
-    return remembered(spark, source_dir, f"tuned:{family.name}", build)
+    return remembered(spark, source_dir, f"tuned:{family}", build)
 
 
 def scored_test(spark: SparkSession, source_dir: str, family: Family) -> DataFrame:
     """The held-out rows scored by the family's refitted winner, written once."""
     return remembered(
-        spark, source_dir, f"scored:{family.name}",
+        spark, source_dir, f"scored:{family}",
         lambda: save_run_table(
             spark, score(tuned(spark, source_dir, family).best_model, test_rows(spark, source_dir), family),
             f"scored_{family.name}",
@@ -102,7 +102,7 @@ def family_metrics(spark: SparkSession, source_dir: str, family: Family) -> dict
         counts["roc_auc"] = roc_auc_exact(scored, score="raw_score").first()["roc_auc"]
         return counts
 
-    return remembered(spark, source_dir, f"metrics:{family.name}", build)
+    return remembered(spark, source_dir, f"metrics:{family}", build)
 
 
 def logistic_grid_search(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -293,7 +293,7 @@ def _unfilled_training_split(spark: SparkSession, source_dir: str) -> DataFrame:
     return remembered(
         spark, source_dir, "unfilled_split",
         lambda: save_run_table(
-            spark, with_fold(with_split(parsed_entries(merged_entries(spark, source_dir)))), "unfilled_split"
+            spark, with_fold(with_split(unfilled_entries(spark, source_dir).drop("race_year"))), "unfilled_split"
         ),
     )
 
@@ -367,7 +367,7 @@ def _leak_free_search(spark: SparkSession, source_dir: str, family: Family) -> S
         model = Pipeline(stages=[featurizer, classifier]).fit(train)
         return SearchResult(family, means, best, model, time.perf_counter() - start, {"folds": folds})
 
-    return remembered(spark, source_dir, f"leak_free:{family.name}", build)
+    return remembered(spark, source_dir, f"leak_free:{family}", build)
 
 
 def _leak_free_metrics(spark: SparkSession, source_dir: str, family: Family) -> dict[str, float]:
@@ -383,7 +383,7 @@ def _leak_free_metrics(spark: SparkSession, source_dir: str, family: Family) ->
         values["skipped"] = test.count() - values["rows"]
         return values
 
-    return remembered(spark, source_dir, f"leak_free_metrics:{family.name}", build)
+    return remembered(spark, source_dir, f"leak_free_metrics:{family}", build)
 
 
 def nested_fold_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -129,3 +129,11 @@ def test_leak_free_logistic_model(spark, tiny_dir):
     assert 0.0 <= first["value"] <= 1.0 and first["value"] == pytest.approx(rows["weighted_recall"]["value"])
     test_rows = features.keyed_train_test_split(spark, tiny_dir).where("split = 'test'").count()
     assert first["test_rows"] + first["skipped_test_rows"] >= test_rows
+
+
+def test_modelling_table_is_merged_from_its_own_columns(spark, tiny_dir, monkeypatch):
+    whole = parsed_entries(entries.merged_entries(spark, tiny_dir))
+    narrow = entries.unfilled_entries(spark, tiny_dir).select(*whole.columns)
+    assert narrow.exceptAll(whole).isEmpty() and whole.exceptAll(narrow).isEmpty()
+    monkeypatch.setattr(entries, "merged_entries", lambda *_: pytest.fail("all columns were merged"))
+    assert entries.imputed_entries(spark, tiny_dir).count() == whole.count()
