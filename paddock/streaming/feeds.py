@@ -20,6 +20,7 @@ with Spark's exactly-once file sink.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
@@ -31,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from paddock.functions.parse import MISSING_TOKEN, in_range, iso_date
 from paddock.operators.cleaning import CLEANED_COLUMNS, impute, parsed_entries
 from paddock.plans.history import FIRST_PREDICTED_DAY, entries_per_day, pre_race_history, race_features, with_history
+from paddock.plans.memo import remembered
 from paddock.sources.batches import commit_batch, committed, is_committed
 from paddock.sources.merge import merge_entries
 from paddock.sources.schemas import QUALIFYING, RACE_RESULTS
@@ -56,8 +58,15 @@ def distinct_rows(stream: DataFrame) -> DataFrame:
 
 
 def merged_stream(spark: SparkSession, results: DataFrame, source_dir: str) -> DataFrame:
-    """Streamed result rows merged with the static archive tables in ``source_dir``."""
-    t = {name: read_table(spark, source_dir, name, distinct=True) for name in (
+    """Streamed result rows merged with the static archive tables in ``source_dir``.
+
+    Repeated rows of those tables are removed once and not again for every micro-batch.
+    """
+
+    def distinct(name: str) -> DataFrame:
+        return save_run_table(spark, read_table(spark, source_dir, name, distinct=True), f"distinct_{name}")
+
+    t = {name: remembered(spark, source_dir, f"distinct:{name}", partial(distinct, name)) for name in (
         "races", "circuits", "drivers", "constructors", "finish_status", "qualifying")}
     return merge_entries(
         results, t["races"], t["circuits"], t["drivers"], t["constructors"], t["finish_status"], t["qualifying"]
