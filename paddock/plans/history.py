@@ -58,18 +58,32 @@ def with_history(rows: DataFrame, days: DataFrame, who: str) -> DataFrame:
     return _with_totals_before(rows, known.groupBy(key, "race_date").agg(F.sum("n").alias("n"), F.sum("won").alias("won")), who)
 
 
+def _dated_entries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The distinct entries of dated races with the few columns that histories need.
+
+    Written once per application: the rows and the totals of drivers and teams all start from them,
+    and removing repeats compares whole result rows.
+    """
+
+    def build() -> DataFrame:
+        races = read_table(spark, source_dir, "races").select("race_id", iso_date("date").alias("race_date"))
+        results = read_table(spark, source_dir, "race_results", distinct=True)
+        entries = results.join(races.where("race_date IS NOT NULL"), "race_id").select(
+            "result_id", "race_id", "driver_id", "constructor_id", "race_date", "grid",
+            F.coalesce(in_range("position_order"), F.lit(False)).alias("podium"),
+        )
+        return save_run_table(spark, entries, "dated_entries")
+
+    return remembered(spark, source_dir, "dated_entries", build)
+
+
 def pre_race_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per distinct entry of a dated race: starting slot and the driver's and team's earlier starts and podiums.
 
     Entries of the same day, the own race included, never count as earlier.  Entries of unknown
     races and of races without a valid date are left out, as rows and in the counts.
     """
-    races = read_table(spark, source_dir, "races").select("race_id", iso_date("date").alias("race_date"))
-    results = read_table(spark, source_dir, "race_results", distinct=True)
-    entries = results.join(races.where("race_date IS NOT NULL"), "race_id").select(
-        "result_id", "race_id", "driver_id", "constructor_id", "race_date", "grid",
-        F.coalesce(in_range("position_order"), F.lit(False)).alias("podium"),
-    )
+    entries = _dated_entries(spark, source_dir)
     return _with_earlier(_with_earlier(entries, "driver"), "constructor").select(
         *entries.columns, "driver_starts", "driver_podiums", "constructor_starts", "constructor_podiums"
     )

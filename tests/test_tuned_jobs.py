@@ -155,6 +155,11 @@ def test_model_from_csv_agrees_with_the_model_from_tables(spark, tiny_dir, raw_c
     assert [r["rank"] for r in report.weights.collect()] == list(range(1, report.weights.count() + 1))
 
 
+def test_repeats_are_removed_once_for_all_histories(spark, tiny_dir):
+    plan = history.pre_race_history(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "result_id" in plan and "fastest_lap" not in plan  # only whole result rows have the lap
+
+
 def test_predictions_from_history(spark, tiny_dir):
     entries = history.pre_race_history(spark, tiny_dir).where("race_date >= '2020-01-01'").collect()
     seasons = {r["season"]: r for r in history.pre_race_podium_model(spark, tiny_dir).collect()}
