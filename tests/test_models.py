@@ -9,7 +9,20 @@ import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from paddock.operators.evaluation import classification_metrics, majority_baseline
-from paddock.operators.models import FOREST, LOGISTIC, SVM, Family, grid_search, grid_table, score, slot_weights
+from paddock.operators.models import (
+    FOREST,
+    LOGISTIC,
+    SEARCH_PARALLELISM,
+    SVM,
+    TASK_BYTES,
+    Family,
+    dealt_for_fitting,
+    fits_at_once,
+    grid_search,
+    grid_table,
+    score,
+    slot_weights,
+)
 from paddock.plans.models import logistic_fit_fixed, training_rows
 
 
@@ -38,6 +51,24 @@ def test_grid_search_picks_first_best(spark, planted):
     assert sum(r["is_best"] for r in table) == 1
 
 
+def test_search_keeps_no_second_copy_of_its_rows(planted, monkeypatch):
+    monkeypatch.setattr(type(planted), "cache", lambda _: pytest.fail("rows were cached beside those of the fits"))
+    assert len(grid_search(planted, SMALL_LOGISTIC).mean_accuracy) == 3
+
+
+def test_search_refuses_folds_without_rows(planted):
+    with pytest.raises(ValueError, match="fold"):
+        grid_search(planted.where("fold < 4"), SMALL_LOGISTIC)
+
+
+def test_fits_share_memory_and_tasks_stay_small(spark):
+    assert fits_at_once(spark, 1000) == SEARCH_PARALLELISM
+    assert fits_at_once(spark, 1 << 60) == 1
+    rows = spark.range(0, 100, numPartitions=3)
+    assert dealt_for_fitting(rows, 1000).rdd.getNumPartitions() <= 3
+    assert dealt_for_fitting(rows, 10 * TASK_BYTES).rdd.getNumPartitions() == 10
+
+
 @pytest.mark.parametrize("family", [LOGISTIC, SVM, FOREST], ids=lambda f: f.name)
 def test_winner_beats_majority_and_scores_follow_weights(spark, planted, family):
     small = Family(family.name, family.grid_params, family.grid_values[:1], family.has_probability)
