@@ -271,10 +271,11 @@ def _linear_terms(spark: SparkSession, source_dir: str, model) -> DataFrame:
 
 def forest_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     """One random forest (depth 5, 20 Gini trees, fixed seed) on the training rows: importance per slot."""
+    names = fitted_featurizer(spark, source_dir).slot_names()
+    rows = training_rows(spark, source_dir)
     model = RandomForestClassifier(maxDepth=5, numTrees=20, seed=FOREST_SEED, cacheNodeIds=True).fit(
-        training_rows(spark, source_dir)
+        dealt_for_fitting(rows, fit_bytes(FOREST, rows.count(), len(names)))
     )
-    names = fitted_featurizer(spark, source_dir).slot_names()
     return slot_weights(spark, model, names)
 
 
