@@ -16,7 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.evaluation import mean_log_loss, roc_auc_exact
-from paddock.operators.models import SEARCH_PARALLELISM, fixed_logistic, logistic_standard_errors
+from paddock.operators.models import (
+    LOGISTIC,
+    dealt_for_fitting,
+    fit_bytes,
+    fits_at_once,
+    fixed_logistic,
+    logistic_standard_errors,
+)
 from paddock.plans.features import fitted_featurizer
 from paddock.plans.models import test_rows, training_rows
 from paddock.sources.store import save_run_table
@@ -78,12 +85,12 @@ def feature_column_contribution(spark: SparkSession, source_dir: str) -> DataFra
     without = {column: tuple(i for i in every if i not in set(slots)) for column, slots in own.items()}
     choices = list(dict.fromkeys([every, *without.values(), *own.values()]))
 
-    train = training_rows(spark, source_dir).select("label", "features").cache()
-    try:
-        with ThreadPoolExecutor(max_workers=SEARCH_PARALLELISM) as pool:
-            models = list(pool.map(lambda slots: _fit_on(train, slots), choices))
-    finally:
-        train.unpersist()
+    train = training_rows(spark, source_dir).select("label", "features")
+    size = fit_bytes(LOGISTIC, train.count(), len(every))
+    at_once = fits_at_once(spark, size)
+    train = dealt_for_fitting(train, size, at_once)
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
+        models = list(pool.map(lambda slots: _fit_on(train, slots), choices))
     test = test_rows(spark, source_dir)
     scored = [model(test).withColumn("model", F.lit(number)) for number, model in enumerate(models)]
     scored = save_run_table(spark, reduce(DataFrame.unionByName, scored), "column_contribution")
