@@ -5,18 +5,24 @@ execution: the fixed-size lookup tables (venues, teams, finish statuses) fall un
 the broadcast threshold, which Spark checks against their measured size, while the
 tables that grow with the archive (races, drivers, qualifying) are joined by
 shuffle, with skewed keys split by adaptive skew-join handling.  Joins that add few
-columns come first, so the wide race and venue columns are shuffled only once.
+columns come first, so the wide race and venue columns are shuffled only once.  Spark shuffles
+into a fixed number of partitions; a larger archive is dealt into more of them, so that no
+task's share grows with it.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.sources.schemas import ENTRIES
-from paddock.sources.tables import read_archive
+from paddock.sources.tables import read_archive, read_table
+
+#: About how many result rows one task should merge.
+ROWS_PER_TASK = 250_000
 
 
 def join_dimension(
@@ -73,11 +79,13 @@ def merge_entries(
     qualifying: DataFrame,
     how: str = "left",
     columns: Collection[str] | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """One row per result row, joined with its race, venue, driver, team, status and qualifying.
 
     ``columns`` asks for some of the merged columns only.  A left join then leaves out the
     tables that none of them comes from; their keys are unique, so no row depends on them.
+    ``partitions`` deals the rows into that many tasks before the races are joined.
 
     Key columns (``raceId``, ``driverId``, ...) come from the referencing row, as a
     merge on foreign keys keeps them; the referenced tables contribute their other
@@ -139,6 +147,8 @@ def merge_entries(
         },
         how,
     )
+    if partitions:
+        fact = fact.repartition(partitions, "raceId")
     fact = join(
         fact,
         venues,
@@ -161,7 +171,9 @@ def merge_archive(
 ) -> DataFrame:
     """Merged entries of the archive in ``source_dir``, all columns or some; exact repeated feed rows count once."""
     t = read_archive(spark, source_dir, distinct=True)
+    needed = math.ceil(read_table(spark, source_dir, "race_results").count() / ROWS_PER_TASK)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return merge_entries(
         t["race_results"], t["races"], t["circuits"], t["drivers"], t["constructors"],
-        t["finish_status"], t["qualifying"], how, columns,
+        t["finish_status"], t["qualifying"], how, columns, needed if needed > usual else None,
     )

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from paddock.functions.parse import MISSING_TOKEN
+from paddock.sources import merge
 from paddock.sources.batches import commit_batch, committed
 from paddock.sources.csv import csv_column_types, read_csv, write_csv
 from paddock.sources.incremental import apply_entries_batch, compact_entries, read_entries
@@ -156,3 +157,11 @@ def test_compressed_csv_reads_back_alike(spark, tmp_path):
     write_csv(rows, str(path), compression="gzip")
     assert list(path.glob("*.csv.gz")) and not list(path.glob("*.csv"))
     assert sorted(read_csv(spark, str(path), schema=rows.schema).collect(), key=lambda r: r["n"]) == rows.collect()
+
+
+def test_a_large_archive_is_merged_in_more_tasks(spark, tiny_dir, monkeypatch):
+    usual = merge_archive(spark, tiny_dir)
+    monkeypatch.setattr(merge, "ROWS_PER_TASK", 100)
+    dealt = merge_archive(spark, tiny_dir)
+    assert dealt.rdd.getNumPartitions() >= usual.count() // 100 > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(map(repr, dealt.collect())) == sorted(map(repr, usual.collect()))
