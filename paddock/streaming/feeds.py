@@ -19,7 +19,7 @@ with Spark's exactly-once file sink.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegressionModel
@@ -57,8 +57,10 @@ def distinct_rows(stream: DataFrame) -> DataFrame:
     return stream.withColumn("__row_digest", digest).dropDuplicates(["__row_digest"]).drop("__row_digest")
 
 
-def merged_stream(spark: SparkSession, results: DataFrame, source_dir: str) -> DataFrame:
-    """Streamed result rows merged with the static archive tables in ``source_dir``.
+def merged_stream(
+    spark: SparkSession, results: DataFrame, source_dir: str, columns: Collection[str] | None = None
+) -> DataFrame:
+    """Streamed result rows merged with the static archive tables in ``source_dir``, all columns or some.
 
     Repeated rows of those tables are removed once and not again for every micro-batch.
     """
@@ -69,7 +71,8 @@ def merged_stream(spark: SparkSession, results: DataFrame, source_dir: str) -> D
     t = {name: remembered(spark, source_dir, f"distinct:{name}", partial(distinct, name)) for name in (
         "races", "circuits", "drivers", "constructors", "finish_status", "qualifying")}
     return merge_entries(
-        results, t["races"], t["circuits"], t["drivers"], t["constructors"], t["finish_status"], t["qualifying"]
+        results, t["races"], t["circuits"], t["drivers"], t["constructors"], t["finish_status"], t["qualifying"],
+        columns=columns,
     )
 
 
@@ -109,11 +112,10 @@ def run_podium_nationality_counts(
     restated in full after every micro-batch (one row per nationality, a small
     table) and committed under ``table_root``.
     """
-    results = distinct_rows(results_stream(spark, feed_dir, files_per_trigger))
-    merged = merged_stream(spark, results, source_dir)
-    counts = merged.where(in_range("race_position_order")).groupBy("driver_nationality").agg(
-        F.count(F.lit(1)).alias("count")
-    )
+    # Copies of a podium are podiums too, so only those need to be remembered and merged.
+    podiums = distinct_rows(results_stream(spark, feed_dir, files_per_trigger).where(in_range("position_order")))
+    merged = merged_stream(spark, podiums, source_dir, ("driver_nationality",))
+    counts = merged.groupBy("driver_nationality").agg(F.count(F.lit(1)).alias("count"))
     query = (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)

@@ -57,6 +57,18 @@ def test_podium_counts_survive_restart_and_repeats(spark, tiny_dir, tmp_path):
     assert Counter(tuple(r) for r in latest_restatement(spark, table, PODIUM_COUNTS_SCHEMA).collect()) == got
 
 
+def test_podium_counts_remember_podiums_only(spark, tiny_dir, tmp_path):
+    feed, checkpoint = tmp_path / "feed", str(tmp_path / "ckpt")
+    feed.mkdir()
+    shutil.copyfile(f"{tiny_dir}/race_results.parquet", feed / "results.parquet")
+    run_podium_nationality_counts(spark, str(feed), tiny_dir, checkpoint, str(tmp_path / "counts"))
+    states = spark.read.format("state-metadata").load(checkpoint)
+    (operator,) = [r["operatorId"] for r in states.collect() if r["operatorName"] == "dedupe"]
+    remembered = spark.read.format("statestore").option("operatorId", operator).load(checkpoint).count()
+    rows = spark.read.parquet(str(feed)).distinct()
+    assert remembered == rows.where(in_range("position_order")).count() < rows.count()
+
+
 def test_missing_profile_counts_every_arrival(spark, tiny_dir, tmp_path):
     staged = _stage(tiny_dir, tmp_path)
     feed = tmp_path / "feed"
