@@ -16,7 +16,6 @@ import json
 import re
 from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from paddock.llm.common import col, text_steps
+from paddock.llm.common import col, kept_by_worker, text_steps
 
 #: Words, chunks and token pairs remembered per worker; a full memory starts afresh.
 REMEMBERED = 400_000
@@ -113,7 +112,8 @@ class PrefixEncoder:
         self.text = {number: names[token] for token, number in model["vocab"].items()}
         self.ranks = {(names[a], names[b]): i for i, (a, b) in enumerate(map(_pair, model["merges"]))}
         self.automaton = SuffixAutomaton({names[token]: number for token, number in model["vocab"].items()})
-        self.compatible = lru_cache(REMEMBERED)(self._compatible)
+        #: Token pairs that were tried, as one number each: left << 32 | right.
+        self.pairs: dict[int, bool] = {}
 
     def _merged(self, text: str) -> list[str]:
         """Plain byte-pair merging of a short text: always the pair of lowest rank, leftmost first."""
@@ -128,8 +128,13 @@ class PrefixEncoder:
     def _compatible(self, left: int, right: int) -> bool:
         """Whether the two tokens stay as they are when their joined text is encoded."""
         if left < 0:
-            return len(self._merged(self.text[right])) == 1
-        return self._merged(self.text[left] + self.text[right]) == [self.text[left], self.text[right]]
+            fits = len(self._merged(self.text[right])) == 1
+        else:
+            fits = self._merged(self.text[left] + self.text[right]) == [self.text[left], self.text[right]]
+        if len(self.pairs) >= REMEMBERED:
+            self.pairs.clear()
+        self.pairs[left << 32 | right] = fits
+        return fits
 
     def encode(self, word: bytes) -> list[int]:
         """Ids of one pre-split word, given as its UTF-8 bytes."""
@@ -140,6 +145,7 @@ class PrefixEncoder:
             self.automaton.length,
             self.automaton.tokens,
         )
+        pairs = self.pairs
         last = [-1]  # last[i]: the last token of the first i characters
         sizes = [0]
         state = matched = 0
@@ -150,7 +156,10 @@ class PrefixEncoder:
             state = follow[state][letter]
             matched += 1
             for size, token in tokens[state]:
-                if size <= matched and last[at - size] is not None and self.compatible(last[at - size], token):
+                if size > matched or (before := last[at - size]) is None:
+                    continue
+                fits = pairs.get(before << 32 | token)
+                if self._compatible(before, token) if fits is None else fits:
                     last.append(token)
                     sizes.append(size)
                     break
@@ -178,7 +187,9 @@ class TextEncoder:
 
     def __init__(self, spec: dict, encode_word: Callable[[bytes], list[int]]):
         self.encode_word = encode_word
-        tokenizer = Tokenizer.from_str(json.dumps(spec))
+        # Only the steps before the model are used, so the library need not hold the vocabulary a second time.
+        steps = spec | {"added_tokens": [], "post_processor": None, "model": spec["model"] | {"vocab": {}, "merges": []}}
+        tokenizer = Tokenizer.from_str(json.dumps(steps))
         self.normalizer, self.pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.split = regex.compile(split["pattern"]["Regex"]).findall
@@ -197,7 +208,10 @@ class TextEncoder:
     def _chunk(self, chunk: str) -> bytes:
         if _PLAIN(chunk) and not (self.specials and "<" in chunk and self.specials.search(chunk)):
             known = self.words
-            return b"".join([known.get(w) or self._word(w, w.encode()) for w in self.split(chunk.lower())])
+            words = self.split(chunk.lower())
+            if words == [chunk]:
+                words = [chunk]  # both memories then share one string
+            return b"".join([known.get(w) or self._word(w, w.encode()) for w in words])
         out = []
         for i, part in enumerate(self.specials.split(chunk) if self.specials else [chunk]):
             if i % 2:
@@ -240,11 +254,14 @@ def read_spec(path: str) -> str:
     return text
 
 
-@lru_cache(2)
-def _encoder(spec: str) -> TextEncoder:
-    """One encoder per worker process; tasks that follow find its memory filled."""
-    parsed = json.loads(spec)
-    return TextEncoder(parsed, PrefixEncoder(parsed).encode)
+def _coders(spec: str, decode: bool) -> tuple[TextEncoder, Decoder | None]:
+    """One encoder, and a decoder if asked for, per worker process; tasks that follow find its memory filled."""
+
+    def build() -> tuple[TextEncoder, Decoder | None]:
+        parsed = json.loads(spec)
+        return TextEncoder(parsed, PrefixEncoder(parsed).encode), Decoder(parsed) if decode else None
+
+    return kept_by_worker(("prefix encoder", spec, decode), build)
 
 
 class Decoder:
@@ -263,11 +280,6 @@ class Decoder:
         return b" ".join(map(self.tokens.__getitem__, ids))
 
 
-@lru_cache(2)
-def _decoder(spec: str) -> Decoder:
-    return Decoder(json.loads(spec))
-
-
 def encode_texts(
     docs: DataFrame, tokenizer: str, text: str = "text", decode: bool = False, pack: Callable[[bytes], bytes] | None = None
 ) -> DataFrame:
@@ -285,7 +297,7 @@ def encode_texts(
     spec = docs.sparkSession.sparkContext.broadcast(read_spec(tokenizer))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        to_ids, to_text = _encoder(spec.value), _decoder(spec.value) if decode else None
+        to_ids, to_text = _coders(spec.value, decode)
         for batch in text_steps(batches, "text"):
             ids = [to_ids(t or "") for t in batch.column("text").to_pylist()]
             columns = [batch.column("row"), pa.array(map(pack, ids) if pack else ids, pa.binary())]

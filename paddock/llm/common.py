@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,6 +15,22 @@ ROWS_PER_STEP = 1000
 BYTES_PER_STEP = 8 << 20
 
 
+#: What this worker process keeps from one task to the next, under its name.
+_kept: dict[Any, Any] = {}
+
+
+def kept_by_worker(name: Any, build: Callable[[], Any]) -> Any:
+    """``build()``, kept for this worker's later tasks until they keep something of another name.
+
+    Workers outlive the step they were started for.  Without this limit the vocabularies and word
+    memories of finished steps would add up beside those of the running one.
+    """
+    if name not in _kept:
+        _kept.clear()
+        _kept[name] = build()
+    return _kept[name]
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, or the first ``wanted_<n>`` that no column of ``df`` uses (case ignored)."""
     taken = {c.lower() for c in df.columns}

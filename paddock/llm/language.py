@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paddock.llm.common import col, text_steps
+from paddock.llm.common import col, kept_by_worker, text_steps
 
 DIMENSIONS = 1024
 #: Letters with equal code point modulo this share a vector; 0 stands for all that is no letter.
@@ -30,27 +29,30 @@ _UNIT = 1 << 24
 UNKNOWN = "und"
 
 
-@cache
 def _letter_vectors() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     plain = np.random.default_rng(20240229).integers(0, 2, (LETTERS, DIMENSIONS), np.int8) * 2 - 1
     return np.roll(plain, 2, axis=1), np.roll(plain, 1, axis=1), plain
 
 
-@cache
 def _classes() -> np.ndarray:
     """The letter class of every code point."""
     letters = np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
     return np.where(letters, np.arange(0x110000) % (LETTERS - 1) + 1, 0).astype(np.int64)
 
 
+def _tables() -> tuple[tuple[np.ndarray, np.ndarray, np.ndarray], np.ndarray]:
+    return kept_by_worker("letters", lambda: (_letter_vectors(), _classes()))
+
+
 def text_vector(text: str) -> np.ndarray | None:
     """The text's vector at unit length; None if it has no letter."""
+    (first, second, third), classes = _tables()
     found: list[np.ndarray] = []
     number: list[np.ndarray] = []
     before = np.zeros(1, np.int64)
     points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), "<u4")
     for i in range(0, len(points) + 1, STRETCH):
-        letters = np.r_[before, _classes()[points[i : i + STRETCH]], [0] * (i + STRETCH > len(points))]
+        letters = np.r_[before, classes[points[i : i + STRETCH]], [0] * (i + STRETCH > len(points))]
         letters = letters[np.r_[True, (letters[1:] != 0) | (letters[:-1] != 0)]]
         triples, counts = np.unique(letters[:-2] << 20 | letters[1:-1] << 10 | letters[2:], return_counts=True)
         found.append(triples)
@@ -62,7 +64,6 @@ def text_vector(text: str) -> np.ndarray | None:
         counts = np.bincount(at, np.concatenate(number))
     if not len(triples):
         return None
-    first, second, third = _letter_vectors()
     total = np.zeros(DIMENSIONS, np.float32)
     for i in range(0, len(triples), 4096):
         some = triples[i : i + 4096]

@@ -11,7 +11,6 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from paddock.llm.bpe import TextEncoder, byte_letters, read_spec
-from paddock.llm.common import col, text_steps
+from paddock.llm.common import col, kept_by_worker, text_steps
 
 #: Parquet writer settings: row groups of 32 MB, pages of at most 256 kB and 1000 documents.
 LAYOUT = {
@@ -35,9 +34,8 @@ LAYOUT = {
 }
 
 
-@lru_cache(2)
 def _encoder(spec: str) -> TextEncoder:
-    """The tokenizers library's own word model behind a memory of words, one per worker process."""
+    """The tokenizers library's own word model behind a memory of words."""
     model = Tokenizer.from_str(spec).model
     letter = {b: c for c, b in byte_letters().items()}
 
@@ -59,7 +57,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, id: st
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        to_ids, part, total = _encoder(spec.value), TaskContext.get().partitionId(), 0
+        to_ids = kept_by_worker(("word model", spec.value), lambda: _encoder(spec.value))
+        part, total = TaskContext.get().partitionId(), 0
         for batch in text_steps(batches, "text"):
             packed = [to_ids(t) + end for t in batch.column("text").to_pylist()]
             sizes = np.array([len(p) // 4 for p in packed], np.int64)

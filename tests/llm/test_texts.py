@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import weakref
 import zlib
 from collections import Counter
 
@@ -16,12 +17,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import keep_one_of_each
-from paddock.llm import repeats
+from paddock.llm import bpe, repeats
 from paddock.llm.bpe import encode_texts
 from paddock.llm.components import connected_components
 from paddock.llm.decontaminate import _WINDOWS, LITERAL, WINDOW, _windows, leaked_documents, shared_windows, without_leaks
 from paddock.llm.jobs import vocabulary_file
-from paddock.llm.language import identify_language, learn_profiles
+from paddock.llm.language import identify_language, learn_profiles, text_vector
 from paddock.llm.quality import STATISTICS, learn_rules, with_statistics
 from paddock.llm.repeats import remove_repeats
 from paddock.llm.simhash import close_fingerprints, fingerprint, near_duplicate_groups
@@ -158,6 +159,16 @@ def test_bpe_and_token_store_equal_the_library(spark):
         start += len(ids)
 
 
+def test_a_worker_drops_its_vocabulary_for_another_step():
+    spec = bpe.read_spec(vocabulary_file())
+    encoder, _ = bpe._coders(spec, False)
+    assert bpe._coders(spec, False)[0] is encoder
+    known = weakref.ref(encoder)
+    del encoder
+    text_vector("another step")
+    assert known() is None
+
+
 @pytest.mark.parametrize("block_bytes", [16, 100, 1 << 20])
 def test_flat_files_count_across_blocks(spark, tmp_path, block_bytes):
     random_ids, want = np.random.default_rng(1), []
