@@ -13,12 +13,13 @@ from __future__ import annotations
 
 import math
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LinearSVC, LogisticRegression, LogisticRegressionModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -38,6 +39,8 @@ LINEAR_ROW_BYTES = 200
 FOREST_SLOT_BYTES = 12
 # The most that one task of a fit should keep.
 TASK_BYTES = 512 << 20
+# Values of rows written out with their zeros at a time.
+DENSE_VALUES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -214,8 +217,8 @@ def logistic_standard_errors(model: LogisticRegressionModel, rows: DataFrame) ->
     """Per slot the standard error of its weight in ``model``, fitted on ``rows`` with an L2 penalty; None for constant slots.
 
     They are the roots of the diagonal of the inverse of the summed loss's second derivatives, penalty
-    included.  Rows only add to the sums of slot pairs that they hold, so the pass over them is a grouped
-    aggregate.  The result has the size of the slots squared and is inverted on the driver.
+    included.  Each task adds up its rows' part of that matrix, and the parts are summed by slot pair.  The
+    result has the size of the slots squared and is inverted on the driver.
     """
     spread = rows.agg(Summarizer.metrics("count", "variance").summary(F.col("features")).alias("s")).select("s.*").first()
     variance, size = spread["variance"].toArray(), model.numFeatures
@@ -223,8 +226,23 @@ def logistic_standard_errors(model: LogisticRegressionModel, rows: DataFrame) ->
     probability = vector_to_array(F.col("probability"))
     held = F.concat(nonzero_entries("features"), F.array(F.struct(F.lit(size).alias("i"), F.lit(1.0).alias("x"))))
     weighted = model.transform(rows).select(held.alias("own"), (probability[0] * probability[1]).alias("w"))
-    pair = F.transform("own", lambda b: F.struct(F.col("a.i").alias("i"), b["i"].alias("j"), (F.col("w") * F.col("a.x") * b["x"]).alias("h")))
-    sums = weighted.select("own", "w", F.explode("own").alias("a")).select(F.inline(pair)).groupBy("i", "j").agg(F.sum("h").alias("h"))
+    step = max(1, DENSE_VALUES // (size + 1))
+
+    def second_derivatives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((size + 1, size + 1))
+        for batch in batches:
+            for start in range(0, batch.num_rows, step):
+                part = batch.slice(start, step)
+                own, weight = part.column("own"), part.column("w").to_numpy(zero_copy_only=False)
+                slots, values = own.flatten().flatten()
+                row = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy(zero_copy_only=False))
+                dense = np.zeros((len(own), size + 1))
+                dense[row, slots.to_numpy(zero_copy_only=False)] = values.to_numpy(zero_copy_only=False)
+                total += dense.T @ (dense * weight[:, None])
+        i, j = np.nonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(i), pa.array(j), pa.array(total[i, j])], names=["i", "j", "h"])
+
+    sums = weighted.mapInArrow(second_derivatives, "i long, j long, h double").groupBy("i", "j").agg(F.sum("h").alias("h"))
     second = np.zeros((size + 1, size + 1))
     for r in sums.collect():
         second[r["i"], r["j"]] = r["h"]

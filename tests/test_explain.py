@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 
+import paddock.operators.models as models
 import paddock.plans.explain as explain
 import paddock.plans.features as features
 import paddock.plans.history as history
@@ -60,6 +61,16 @@ def test_standard_errors_of_sparse_dense_and_constant_slots(spark):
     assert found[0] == pytest.approx(errors[0], rel=1e-3) and found[2] == pytest.approx(errors[2], rel=1e-3)
 
 
+@pytest.mark.parametrize("values", [1, 8, 1000])
+def test_standard_errors_do_not_depend_on_how_rows_are_cut(spark, monkeypatch, values):
+    rng = np.random.default_rng(3)
+    x, y = rng.normal(5, 2, (60, 2)), (rng.random(60) < 0.4).astype(float)
+    rows = spark.createDataFrame(list(zip(map(Vectors.dense, x), y.tolist())), ["features", "label"])
+    monkeypatch.setattr(models, "DENSE_VALUES", values)
+    found = logistic_standard_errors(fixed_logistic().fit(rows), rows)
+    assert found == pytest.approx(minimiser(x, y)[1][:2].tolist(), rel=1e-3)
+
+
 def test_log_loss_of_certain_predictions(spark):
     def loss(*rows):
         return spark.createDataFrame(rows, "label double, p double").agg(mean_log_loss("label", "p")).first()[0]
